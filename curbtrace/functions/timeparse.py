@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 # Accepted text forms: a four-digit year and two-digit fields, either
 # separator for the date, no spaces.
-DATE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# ``\z`` is the true end of text (``$`` would also match before a final newline).
+DATE_PATTERN = r"^(?:[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2})\z"
+TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -72,14 +73,28 @@ def instant_to_local(instant, zone) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone_col, utc_wall)
 
 
-def local_to_instant(local_ntz, zone) -> Column:
+def local_to_instant(local_ntz, zone, ambiguous: str = "earlier") -> Column:
     """A wall-clock TIMESTAMP_NTZ read in ``zone`` as an instant (TIMESTAMP).
 
-    In a repeated autumn hour the earlier (summer-time) offset is used.
+    In a repeated autumn hour the wall clock names two instants;
+    ``ambiguous`` picks the ``earlier`` (summer-time) or the ``later``
+    (standard-time) one.  The later one is found by reading the wall clock one
+    hour on, where it is no longer ambiguous, and stepping back an hour.
     """
     zone_col = zone if isinstance(zone, Column) else F.lit(zone)
-    utc_wall = F.convert_timezone(zone_col, F.lit("UTC"), _col(local_ntz))
-    return F.timestamp_micros(ntz_micros(utc_wall))
+    t = _col(local_ntz)
+
+    def read(wall):
+        utc_wall = F.convert_timezone(zone_col, F.lit("UTC"), wall)
+        return ntz_micros(utc_wall)
+
+    micros = read(t)
+    if ambiguous == "later":
+        shifted = read(F.timestamp_add("HOUR", F.lit(1), t)) - F.lit(3600 * 1000000)
+        micros = F.greatest(micros, shifted)
+    elif ambiguous != "earlier":
+        raise ValueError("ambiguous must be 'earlier' or 'later'")
+    return F.timestamp_micros(micros)
 
 
 def ymd_text(ts, sep: str = "/") -> Column:

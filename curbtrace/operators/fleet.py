@@ -14,6 +14,10 @@ from ..functions.timeparse import local_to_instant
 from .sightings import SIGHTING_ORDER, rejection_reason
 
 COLLECTOR_ZONE = "America/Los_Angeles"
+# A file name in the repeated autumn hour was written by the second pass
+# (the first pass's file of the same name was overwritten), so its minute is
+# read with the later, standard-time offset.
+NAME_MINUTE_AMBIGUITY = "later"
 LATE_AFTER_MINUTES = 15
 POLL_MINUTES = 5
 
@@ -26,7 +30,8 @@ def file_landing(raw: DataFrame, zone: str = COLLECTOR_ZONE) -> DataFrame:
     """Per snapshot file: its poll instant (name minute in ``zone``), landing and rows."""
     files = raw.groupBy("source_file").agg(F.min("file_landed_at").alias("landed_at"),
                                            F.count(F.lit(1)).alias("rows"))
-    return files.withColumn("poll_at", local_to_instant(file_minute("source_file"), zone))
+    return files.withColumn("poll_at", local_to_instant(file_minute("source_file"), zone,
+                                                        NAME_MINUTE_AMBIGUITY))
 
 
 def late_files(raw: DataFrame, zone: str = COLLECTOR_ZONE,
@@ -57,7 +62,8 @@ def sighting_quality_report(raw: DataFrame, zone: str = COLLECTOR_ZONE,
           for r in ("bad_time", "missing_position", "energy_range", "plate_format")],
         F.min("_landed").alias("landed_at"))
     minute = file_minute("source_file")
-    delay = F.unix_micros("landed_at") - F.unix_micros(local_to_instant(minute, zone))
+    delay = F.unix_micros("landed_at") - F.unix_micros(local_to_instant(minute, zone,
+                                                                        NAME_MINUTE_AMBIGUITY))
     per_file = per_file.select(
         "*", area_code("source_file").alias("area_code"), F.to_date(minute).alias("file_date"),
         F.coalesce(delay > _late_micros(after_minutes), F.lit(False)).alias("_late"))
