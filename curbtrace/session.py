@@ -50,3 +50,26 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (like ``--py-files``).
+
+    Needed by the jobs that run Python on executors (the streaming trip
+    detector); a no-op when the package is already shipped in this context.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_curbtrace_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="curbtrace-pyfiles-"), "curbtrace.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("curbtrace", os.path.relpath(full, package_dir)))
+    sc.addPyFile(target)
+    sc._curbtrace_shipped = True
