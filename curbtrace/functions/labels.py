@@ -35,9 +35,9 @@ def bin_label(binned, hours: int = 8) -> Column:
     """``Nov 3 16:00 - 00:00``: month, unpadded day, bin start and end."""
     b = _c(binned)
     end = F.timestamp_add("HOUR", F.lit(hours), b)
-    return F.concat(day_label(b), F.lit(" "),
-                    F.format_string("%02d:%02d", F.hour(b), F.minute(b)), F.lit(" - "),
-                    F.format_string("%02d:%02d", F.hour(end), F.minute(end)))
+    return F.when(b.isNotNull(), F.concat(
+        day_label(b), F.lit(" "), F.format_string("%02d:%02d", F.hour(b), F.minute(b)), F.lit(" - "),
+        F.format_string("%02d:%02d", F.hour(end), F.minute(end))))
 
 
 def day_label(ts) -> Column:
@@ -49,7 +49,7 @@ def day_label(ts) -> Column:
 def padded_day_label(ts) -> Column:
     """``Nov 03``: month abbreviation and two-digit day of month."""
     t = _c(ts)
-    return F.concat(month_abbrev(t), F.lit(" "), F.format_string("%02d", F.dayofmonth(t)))
+    return F.concat(month_abbrev(t), F.lit(" "), F.lpad(F.dayofmonth(t).cast("string"), 2, "0"))
 
 
 def day_period(ts) -> Column:

@@ -100,18 +100,18 @@ def local_to_instant(local_ntz, zone, ambiguous: str = "earlier") -> Column:
 def ymd_text(ts, sep: str = "/") -> Column:
     """Zone-free ``yyyy/MM/dd`` text of a TIMESTAMP_NTZ."""
     t = _col(ts)
-    return F.format_string(f"%04d{sep}%02d{sep}%02d", F.year(t), F.month(t), F.dayofmonth(t))
+    return F.when(t.isNotNull(), F.format_string(f"%04d{sep}%02d{sep}%02d", F.year(t), F.month(t),
+                                                 F.dayofmonth(t)))
 
 
 def hms_text(ts) -> Column:
     """Zone-free ``HH:mm:ss`` text of a TIMESTAMP_NTZ."""
     t = _col(ts)
-    return F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t))
+    return F.when(t.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)))
 
 
 def minute_key_text(ts) -> Column:
     """Zone-free ``yyyy_MM_dd_HH_mm`` text of a TIMESTAMP_NTZ (snapshot file names)."""
     t = _col(ts)
-    return F.format_string(
-        "%04d_%02d_%02d_%02d_%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t)
-    )
+    return F.when(t.isNotNull(), F.format_string(
+        "%04d_%02d_%02d_%02d_%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t)))
