@@ -22,59 +22,36 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km
 from ..functions.timeparse import local_timestamp, ntz_micros
-from .sequence import SEGMENT_COL, last_flagged_before, previous_row, time_segment
 from .sightings import SIGHTING_ORDER
-
-# Order of flagged sightings: sighting order, starts before parked copies.
-RUN_ORDER = [*SIGHTING_ORDER, "_tie"]
-
-ORIGIN_VALUES = ["lat", "lon", "retrieved_datestamp", "retrieved_timestamp", "energyLevel",
-                 "observed_at", "source_file", "line_no"]
-
+from .walk import walk
 
 def flag_movement(sightings: DataFrame, keys=("plate",), segment_hours: int = 24) -> DataFrame:
-    """Add ``movement`` (new, parked, moved) and ``is_start`` to every sighting.
-
-    Keeps all input columns and the internal segment column, so that later
-    windows on the same (plate, segment) reuse this partitioning.
-    """
-    df = sightings.withColumn(SEGMENT_COL, time_segment("observed_at", segment_hours))
-    df = previous_row(df, list(keys), SIGHTING_ORDER, ["lat", "lon"], out="_prev_pos")
-    same = (F.col("lat") == F.col("_prev_pos.lat")) & (F.col("lon") == F.col("_prev_pos.lon"))
-    movement = (F.when(F.col("_prev_pos").isNull(), F.lit("new"))
-                .when(F.coalesce(same, F.lit(False)), F.lit("parked"))
-                .otherwise(F.lit("moved")))
-    # Exact repeats tie on the sighting order; ``_tie`` keeps a start before
-    # its parked copy in every later window.
-    return (df.withColumn("movement", movement)
-            .withColumn("is_start", F.col("movement") != "parked")
-            .withColumn("_tie", F.when(F.col("is_start"), F.lit(0)).otherwise(F.lit(1)))
-            .drop("_prev_pos"))
+    """Every sighting with ``movement`` (new, parked, moved), ``is_start``,
+    ``start_before`` and ``run_start`` (see ``walk``)."""
+    return walk(sightings, keys, segment_hours)
 
 
 def change_trips_from_flags(flagged: DataFrame, keys=("plate",)) -> DataFrame:
-    """Change trips from flagged sightings: one per ``moved`` sighting.
+    """Change trips from walked sightings: one per ``moved`` sighting, from
+    the latest start before it.
 
-    The origin is the previous start (new or moved sighting) of the plate.
-    Carries ``to_source_file`` and ``from_observed_at``/``to_observed_at``
-    for downstream reports; ``change_trips`` drops them.
+    Carries ``to_source_file``, ``from_observed_at``/``to_observed_at`` and
+    ``from_source_file`` for downstream reports; ``change_trips`` drops them.
     """
-    starts = flagged.filter(F.col("is_start"))
-    with_origin = previous_row(starts, list(keys), RUN_ORDER, ORIGIN_VALUES, out="_o")
-    trips = with_origin.filter(F.col("movement") == "moved")
-    return trips.select(
+    o = "start_before"
+    return flagged.filter(F.col("movement") == "moved").select(
         *keys,
-        F.col("_o.lat").alias("from_lat"), F.col("_o.lon").alias("from_lon"),
-        F.col("_o.retrieved_datestamp").alias("from_date"),
-        F.col("_o.retrieved_timestamp").alias("from_time"),
-        F.col("_o.energyLevel").alias("from_energylevel"),
+        F.col(f"{o}.lat").alias("from_lat"), F.col(f"{o}.lon").alias("from_lon"),
+        F.col(f"{o}.retrieved_datestamp").alias("from_date"),
+        F.col(f"{o}.retrieved_timestamp").alias("from_time"),
+        F.col(f"{o}.energyLevel").alias("from_energylevel"),
         F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"),
         F.col("retrieved_datestamp").alias("to_date"), F.col("retrieved_timestamp").alias("to_time"),
         F.col("energyLevel").alias("to_energylevel"),
-        haversine_km(F.col("_o.lat"), F.col("_o.lon"), F.col("lat"), F.col("lon")).alias("distance_km"),
-        F.col("_o.observed_at").alias("from_observed_at"),
+        haversine_km(F.col(f"{o}.lat"), F.col(f"{o}.lon"), F.col("lat"), F.col("lon")).alias("distance_km"),
+        F.col(f"{o}.observed_at").alias("from_observed_at"),
         F.col("observed_at").alias("to_observed_at"),
-        F.col("_o.source_file").alias("from_source_file"),
+        F.col(f"{o}.source_file").alias("from_source_file"),
         F.col("source_file").alias("to_source_file"),
     )
 
@@ -114,16 +91,11 @@ def vehicle_state(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
     return state_from_flags(flag_movement(sightings, segment_hours=segment_hours))
 
 
-def runs_from_flags(flagged: DataFrame, keys=("plate",)) -> DataFrame:
-    """Tag every sighting with ``_run``: the order key of its run's start.
-
-    A run is a start sighting plus the parked sightings that follow it.
-    """
-    order_struct = F.struct(*[F.col(c) for c in SIGHTING_ORDER])
-    tagged = last_flagged_before(flagged, list(keys), RUN_ORDER, "is_start",
-                                 SIGHTING_ORDER, out="_run_before")
-    return tagged.withColumn("_run", F.when(F.col("is_start"), order_struct)
-                             .otherwise(F.col("_run_before"))).drop("_run_before")
+def _run_groups(flagged: DataFrame) -> DataFrame:
+    """Rows grouped by run: the run's start order key identifies it."""
+    run_key = F.struct(F.col("run_start.observed_at"), F.col("run_start.source_file"),
+                       F.col("run_start.line_no"))
+    return flagged.withColumn("_run", run_key)
 
 
 def parked_runs(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
@@ -132,26 +104,24 @@ def parked_runs(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
     Carries ``first_source_file`` (the run's first sighting's file) for area
     reports; ``stop_dwell_times`` drops it.
     """
-    runs = runs_from_flags(flag_movement(sightings, segment_hours=segment_hours))
-    start = F.when(F.col("is_start"), F.struct("lat", "lon", "source_file"))
+    runs = _run_groups(flag_movement(sightings, segment_hours=segment_hours))
     agg = runs.groupBy("plate", "_run").agg(
-        F.max_by(start, F.col("is_start").cast("int")).alias("_s"),
+        F.first("run_start.lat").alias("lat"), F.first("run_start.lon").alias("lon"),
         F.max("observed_at").alias("last_seen"),
         F.count(F.lit(1)).alias("sightings"))
     first_seen = F.col("_run.observed_at")
     # Exact repeats of a sighting with a null coordinate are each their own
     # one-row run (null never equals, so nothing parks behind them) but share
     # a run key; split such groups back into single-sighting runs.
-    single = F.col("_s.lat").isNull() | F.col("_s.lon").isNull()
+    single = F.col("lat").isNull() | F.col("lon").isNull()
     agg = (agg.withColumn("_copies", F.when(single, F.col("sightings")).otherwise(F.lit(1)))
            .withColumn("sightings", F.when(single, F.lit(1).cast("bigint")).otherwise(F.col("sightings")))
            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
            .drop("_copy", "_copies"))
     return agg.select(
-        "plate", F.col("_s.lat").alias("lat"), F.col("_s.lon").alias("lon"),
-        first_seen.alias("first_seen"), "last_seen", "sightings",
+        "plate", "lat", "lon", first_seen.alias("first_seen"), "last_seen", "sightings",
         ((ntz_micros("last_seen") - ntz_micros(first_seen)) / F.lit(60000000.0)).alias("dwell_minutes"),
-        F.col("_s.source_file").alias("first_source_file"))
+        F.col("_run.source_file").alias("first_source_file"))
 
 
 def stop_dwell_times(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
@@ -160,18 +130,17 @@ def stop_dwell_times(sightings: DataFrame, segment_hours: int = 24) -> DataFrame
 
 def charging_sessions(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
     """Parked runs whose largest valid energy (0-100) exceeds the first valid one."""
-    runs = runs_from_flags(flag_movement(sightings, segment_hours=segment_hours))
+    runs = _run_groups(flag_movement(sightings, segment_hours=segment_hours))
     energy = F.col("energyLevel")
     counted = energy.isNotNull() & (energy >= 0) & (energy <= 100)
     order = F.when(counted, F.struct(*[F.col(c) for c in SIGHTING_ORDER]))
-    start = F.when(F.col("is_start"), F.struct("lat", "lon"))
     agg = runs.groupBy("plate", "_run").agg(
-        F.max_by(start, F.col("is_start").cast("int")).alias("_s"),
+        F.first("run_start.lat").alias("lat"), F.first("run_start.lon").alias("lon"),
         F.min_by(energy, order).alias("start_energy"),
         F.max(F.when(counted, energy)).alias("peak_energy"))
     return (agg.filter(F.col("peak_energy") > F.col("start_energy"))
-            .select("plate", F.col("_s.lat").alias("lat"), F.col("_s.lon").alias("lon"),
-                    F.col("_run.observed_at").alias("first_seen"), "start_energy", "peak_energy",
+            .select("plate", "lat", "lon", F.col("_run.observed_at").alias("first_seen"),
+                    "start_energy", "peak_energy",
                     (F.col("peak_energy") - F.col("start_energy")).alias("gained")))
 
 

@@ -36,15 +36,27 @@ def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def cluster(df: DataFrame, key, segment: str = SEGMENT_COL) -> DataFrame:
+    """Hash-partition rows by (key, segment) once.
+
+    The ordered window and the per-segment summary below both read this one
+    exchange (Spark reuses it), so the input is scanned and shuffled once.
+    """
+    return df.repartition(*_keys(key), segment)
+
+
 def previous_row(df: DataFrame, key, order: Sequence[str], values: Sequence[str],
-                 segment: str = SEGMENT_COL, out: str = "_prev") -> DataFrame:
+                 segment: str = SEGMENT_COL, out: str = "_prev", clustered: bool = False) -> DataFrame:
     """Add ``out``: a struct of ``values`` from the previous row of the key.
 
     Rows are ordered by ``order`` (ascending, nulls first) within each key;
     ``segment`` must be non-decreasing in that order.  The first row of a key
-    gets a null struct.
+    gets a null struct.  ``clustered`` says the input is already partitioned
+    by (key, segment), as the output of these helpers is.
     """
     keys = _keys(key)
+    if not clustered:
+        df = cluster(df, keys, segment)
     vals = F.struct(*[F.col(c) for c in values])
     within = Window.partitionBy(*keys, segment).orderBy(*[F.col(c) for c in order])
     local = df.withColumn(out, F.lag(vals).over(within))
@@ -59,11 +71,13 @@ def previous_row(df: DataFrame, key, order: Sequence[str], values: Sequence[str]
 
 def last_flagged_before(df: DataFrame, key, order: Sequence[str], flag: str,
                         values: Sequence[str], segment: str = SEGMENT_COL,
-                        out: str = "_last") -> DataFrame:
+                        out: str = "_last", clustered: bool = False) -> DataFrame:
     """Add ``out``: ``values`` of the latest earlier row of the key whose
     ``flag`` is true (strictly before the current row), or null.
     """
     keys = _keys(key)
+    if not clustered:
+        df = cluster(df, keys, segment)
     vals = F.when(F.col(flag), F.struct(*[F.col(c) for c in values]))
     ordering = [F.col(c) for c in order]
     within = (Window.partitionBy(*keys, segment).orderBy(*ordering)
@@ -77,7 +91,7 @@ def last_flagged_before(df: DataFrame, key, order: Sequence[str], flag: str,
 def _attach_carry(local: DataFrame, tails: DataFrame, keys: list[str], segment: str,
                   out: str) -> DataFrame:
     """Join each segment to the last tail of any strictly earlier segment."""
-    seg_index = (local.select(*keys, segment).distinct()
+    seg_index = (local.select(*keys, segment).dropDuplicates()
                  .withColumn("_t", F.lit(None).cast(tails.schema["_tail"].dataType)))
     marks = tails.select(*keys, segment, F.col("_tail").alias("_t"))
     both = seg_index.unionByName(marks.withColumn("_is_tail", F.lit(1)), allowMissingColumns=True)
@@ -94,9 +108,12 @@ def _attach_carry(local: DataFrame, tails: DataFrame, keys: list[str], segment:
 
 
 def row_number_in_order(df: DataFrame, key, order: Sequence[str],
-                        segment: str = SEGMENT_COL, out: str = "row_num") -> DataFrame:
+                        segment: str = SEGMENT_COL, out: str = "row_num",
+                        clustered: bool = False) -> DataFrame:
     """Add ``out``: 1, 2, ... per key in ``order`` with no gaps or ties."""
     keys = _keys(key)
+    if not clustered:
+        df = cluster(df, keys, segment)
     within = Window.partitionBy(*keys, segment).orderBy(*[F.col(c) for c in order])
     local = df.withColumn("_rn", F.row_number().over(within))
     counts = df.groupBy(*keys, segment).agg(F.count(F.lit(1)).alias("_n"))

@@ -24,8 +24,15 @@ def _no_nan(c: str) -> Column:
 
 
 def with_observed_at(raw: DataFrame) -> DataFrame:
-    """All raw rows plus ``observed_at`` (null where the text is not valid)."""
-    return raw.withColumn("observed_at", local_timestamp("retrieved_datestamp", "retrieved_timestamp"))
+    """All raw rows plus ``observed_at`` (null where the text is not valid).
+
+    The value is produced by a one-row generator.  A filter on a plain
+    computed column is rewritten by the optimizer to repeat the computation
+    (the parse would run twice per row, once in the filter and once in the
+    projection); a generator output cannot be inlined, so it runs once.
+    """
+    parsed = F.struct(local_timestamp("retrieved_datestamp", "retrieved_timestamp").alias("observed_at"))
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def sightings(raw: DataFrame) -> DataFrame:
