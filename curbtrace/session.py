@@ -27,9 +27,18 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options the jobs expect (safe to call repeatedly)."""
+    """Set the runtime SQL options the jobs expect (safe to call repeatedly).
+
+    Snapshot folders hold one small file per area and poll minute, so listing
+    them visits many directories; listing runs as a Spark job with one task
+    per directory by default, which costs more than the listing itself.
+    Bounding it at a few tasks per core lists the same directories in far
+    fewer, longer tasks.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(max(8, 2 * cores)))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
