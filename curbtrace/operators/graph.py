@@ -29,11 +29,17 @@ def flow_edges(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-             max_iter: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
+             max_iter: int = 500) -> DataFrame:
     """Ranks (summing to 1) of the nodes of a weighted edge list.
 
-    Stops when the L1 change of the rank vector drops below ``tol``.
+    Iterates until the L1 change bounds every node's remaining relative error
+    by ``rel_tol`` (the error after a step is at most ``change * d / (1 - d)``
+    in L1, and no rank is below ``(1 - d) / N``).  Each step refers to the
+    previous rank vector twice, so the vector is checkpointed to the shared
+    folder every step (lazily: the one aggregate per step that yields the
+    change and the next dangling mass also writes it), which keeps both the
+    plan and the lineage one step deep.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -51,9 +57,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
     n = nodes.count()
     if n == 0:
         return nodes.select(*NODE, F.lit(None).cast("double").alias("pagerank")).limit(0)
+    tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
     rank = nodes.select(*NODE, "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = rank.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = rank.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
         contrib = (links.join(rank.select(F.col("cell_lat").alias("src_lat"),
                                           F.col("cell_lon").alias("src_lon"), "rank"),
                               on=["src_lat", "src_lon"])
@@ -63,11 +70,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
         new = (rank.select(*NODE, "has_out", F.col("rank").alias("old"))
                .join(contrib, on=NODE, how="left")
                .select(*NODE, "has_out", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        new = new.checkpoint(eager=False)
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
         rank = new.drop("old")
-        if change is not None and change < tol:
+        dangling = stats.dangling or 0.0
+        if stats.change is not None and stats.change < tol:
             break
     return rank.select(*NODE, F.col("rank").alias("pagerank"))
 

@@ -22,19 +22,35 @@ from .sinks import write_batch
 
 
 def collect_batch(batch: DataFrame, batch_id: int, areas: DataFrame, out_root: str) -> None:
+    """One micro-batch of the collector (idempotent under replay)."""
     spark = batch.sparkSession
     batch = batch.persist()
     write_batch(FD.bad_payloads(batch), os.path.join(out_root, "quarantine"), batch_id)
     pages_path = os.path.join(out_root, "pages")
+    local = instant_to_local(F.col("fetched_at"), F.col("time_zone"))
     pages = (batch.join(areas.select("area_id", "time_zone"), on="area_id")
-             .withColumn("poll_minute", minute_key_text(instant_to_local(F.col("fetched_at"), F.col("time_zone"))))
+             .withColumn("poll_minute", minute_key_text(local))
+             .withColumn("poll_date", F.to_date(local))
              .drop("time_zone"))
-    write_batch(pages, pages_path, batch_id)
-    touched = pages.select("area_id", "poll_minute").distinct()
-    stored = spark.read.parquet(pages_path)
-    polls = stored.join(touched, on=["area_id", "poll_minute"], how="left_semi")
-    rows = FD.snapshot_rows(polls.drop("poll_minute", "batch_id"), areas)
-    SN.snapshot_sink(rows, os.path.join(out_root, "inbox"))
+    # The page store is partitioned by area and local poll date, so a batch
+    # reads back only the partitions of the polls it touched.
+    (pages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("area_id", "poll_date", "batch_id").parquet(pages_path))
+    touched = pages.select("area_id", "poll_date", "poll_minute").distinct().persist()
+    # The touched (area, date) pairs of one batch are few; listing them
+    # lets the read prune the store's partitions.
+    keys = touched.select("area_id", "poll_date").distinct().collect()
+    if keys:
+        cond = None
+        for k in keys:
+            c = (F.col("area_id") == k.area_id) & (F.col("poll_date") == k.poll_date)
+            cond = c if cond is None else (cond | c)
+        stored = spark.read.parquet(pages_path).filter(cond)
+        polls = stored.join(touched, on=["area_id", "poll_date", "poll_minute"], how="left_semi")
+        rows = FD.snapshot_rows(polls.drop("poll_minute", "poll_date", "batch_id"), areas)
+        SN.snapshot_sink(rows, os.path.join(out_root, "inbox"))
+    touched.unpersist()
     batch.unpersist()
 
 
