@@ -69,44 +69,6 @@ def previous_row(df: DataFrame, key, order: Sequence[str], values: Sequence[str]
             .drop("_carry"))
 
 
-def last_flagged_before(df: DataFrame, key, order: Sequence[str], flag: str,
-                        values: Sequence[str], segment: str = SEGMENT_COL,
-                        out: str = "_last", clustered: bool = False) -> DataFrame:
-    """Add ``out``: ``values`` of the latest earlier row of the key whose
-    ``flag`` is true (strictly before the current row), or null.
-    """
-    keys = _keys(key)
-    if not clustered:
-        df = cluster(df, keys, segment)
-    vals = F.when(F.col(flag), F.struct(*[F.col(c) for c in values]))
-    ordering = [F.col(c) for c in order]
-    within = (Window.partitionBy(*keys, segment).orderBy(*ordering)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = df.withColumn(out, F.last(vals, ignorenulls=True).over(within))
-    tails = (df.filter(F.col(flag)).groupBy(*keys, segment)
-             .agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*ordering)).alias("_tail")))
-    return _attach_carry(local, tails, keys, segment, out)
-
-
-def _attach_carry(local: DataFrame, tails: DataFrame, keys: list[str], segment: str,
-                  out: str) -> DataFrame:
-    """Join each segment to the last tail of any strictly earlier segment."""
-    seg_index = (local.select(*keys, segment).dropDuplicates()
-                 .withColumn("_t", F.lit(None).cast(tails.schema["_tail"].dataType)))
-    marks = tails.select(*keys, segment, F.col("_tail").alias("_t"))
-    both = seg_index.unionByName(marks.withColumn("_is_tail", F.lit(1)), allowMissingColumns=True)
-    # Sort tails after the (same-segment) index row so a segment only sees
-    # tails of earlier segments.
-    w = (Window.partitionBy(*keys).orderBy(F.col(segment), F.coalesce(F.col("_is_tail"), F.lit(0)))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (both.withColumn("_carry", F.last("_t", ignorenulls=True).over(w))
-             .filter(F.col("_is_tail").isNull())
-             .select(*keys, segment, "_carry"))
-    return (local.join(carry, on=[*keys, segment], how="left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-            .drop("_carry"))
-
-
 def row_number_in_order(df: DataFrame, key, order: Sequence[str],
                         segment: str = SEGMENT_COL, out: str = "row_num",
                         clustered: bool = False) -> DataFrame:

@@ -70,26 +70,29 @@ def trips_on_change_job(raw: DataFrame, out_root: str) -> DataFrame:
 def write_state_version(state: DataFrame, state_root: str) -> str:
     """Write a new complete version of the state table; returns its path.
 
-    Versions are folders ``v-<millis>-<id>``; readers take the newest one
-    whose write committed (it holds ``_SUCCESS``), so replacing the state is
-    atomic for readers and a failed write leaves the previous version live.
+    Versions are folders ``v-<millis>-<id>``.  After a version's write has
+    committed, one row naming it is appended to the version log
+    ``<state_root>/_versions``; readers take the newest logged version.  So
+    replacing the state is atomic for readers, and a failed write leaves the
+    previous version current.
     """
-    path = os.path.join(state_root, f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = os.path.join(state_root, name)
     state.write.mode("errorifexists").parquet(path)
+    spark = state.sparkSession
+    (spark.createDataFrame([(name,)], "version string").coalesce(1)
+     .write.mode("append").parquet(os.path.join(state_root, "_versions")))
     return path
 
 
 def read_current_state(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The newest committed state version under ``state_root``, or None."""
     try:
-        markers = (spark.read.format("binaryFile").load(os.path.join(state_root, "v-*", "_SUCCESS"))
-                   .select("path").collect())
+        log = spark.read.parquet(os.path.join(state_root, "_versions"))
     except Exception:
         return None
-    if not markers:
-        return None
-    newest = max(r.path for r in markers).rsplit("/", 1)[0]
-    return spark.read.parquet(newest)
+    newest = log.agg(F.max("version")).first()[0]
+    return None if newest is None else spark.read.parquet(os.path.join(state_root, newest))
 
 
 def trips_incremental_job(raw: DataFrame, saved_state: DataFrame, out_root: str) -> DataFrame:

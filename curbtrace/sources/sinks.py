@@ -61,8 +61,3 @@ def read_layer_text(spark: SparkSession, path: str, columns) -> DataFrame:
     if header is None or header[0] != ",".join(columns):
         raise ValueError(f"unexpected layer header in {path}: {header[0] if header else None}")
     return spark.read.schema(schema).option("header", "true").option("enforceSchema", "false").csv(path)
-
-
-def csv_double_text(col) -> F.Column:
-    """Text of a double as the CSV writer renders it."""
-    return F.col(col).cast("string")
