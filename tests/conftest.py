@@ -67,7 +67,7 @@ def _key(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append((1, round(v, 5)))
+            out.append((1, round(v, 9)))
         elif v is None:
             out.append((0, ""))
         else:
