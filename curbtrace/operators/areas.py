@@ -20,6 +20,18 @@ def area_trips(sightings: DataFrame) -> DataFrame:
     return pair_stops(stops, keys=AREA_TRIP_KEYS)
 
 
+def area_change_trips(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
+    """Change trips detected per (area, plate).
+
+    Each area's sightings of a vehicle are walked on their own, so a vehicle
+    that is relocated between service areas yields no trip across areas.
+    """
+    from .movement import CHANGE_TRIP_COLUMNS, change_trips_from_flags
+    from .walk import walk
+    walked = walk(with_area(sightings), keys=AREA_TRIP_KEYS, segment_hours=segment_hours)
+    return change_trips_from_flags(walked, keys=AREA_TRIP_KEYS).select("area_code", *CHANGE_TRIP_COLUMNS)
+
+
 def daily_summary_by_area(sightings: DataFrame, areas: DataFrame) -> DataFrame:
     """Per service area and date: trip count and mean origin time.
 

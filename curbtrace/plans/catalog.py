@@ -390,6 +390,11 @@ def axis_ticks_by_area(spark, root):
     return AR.axis_ticks_by_area(layer)
 
 
+def trips_on_change_by_area(spark, root):
+    """Change trips detected separately in each service area."""
+    return AR.area_change_trips(_sightings(spark, root))
+
+
 def data_layer_by_plate(spark, root):
     """Per-vehicle daily series in one rectangle."""
     return AR.data_layer_by_plate(_origins(spark, root))

@@ -139,3 +139,13 @@ def test_parked_window_split_by_segment_equals_single_partition(spark):
         assert trips[0].from_date == "2024/11/10"
         runs = M.stop_dwell_times(s, segment_hours=hours).agg(F.sum("sightings"), F.count("*")).first()
         assert tuple(runs) == (len(rows), 3)
+
+
+def test_area_change_trips_ignore_moves_between_areas(spark):
+    from curbtrace.operators.areas import area_change_trips
+    rows = [sighting("V1", 1, 2, 0, area="area-001"), sighting("V1", 3, 3, 5, area="area-002"),
+            sighting("V1", 1, 2, 10, area="area-001"), sighting("V1", 5, 5, 15, area="area-001")]
+    s = sightings(frame(spark, rows))
+    assert M.change_trips(s).count() == 3
+    got = area_change_trips(s).collect()
+    assert [(r.area_code, r.from_lat, r.to_lat) for r in got] == [("area-001", 1.0, 5.0)]
