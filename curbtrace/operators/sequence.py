@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import ntz_hours
 
 SEGMENT_COL = "_segment"
+FIRST_SEGMENT = -(2 ** 62)
 
 
 def time_segment(ts, hours: int = 24) -> Column:
     """Bucket of a TIMESTAMP_NTZ: whole ``hours``-wide steps since 1970.
 
     Monotone in the timestamp, so ordering by time never goes backwards
-    across segments.
+    across segments.  A null time (it sorts first) gets the lowest bucket,
+    so the bucket is never null.
     """
-    return F.floor(ntz_hours(ts) / F.lit(hours)).cast("bigint")
+    bucket = F.floor(ntz_hours(ts) / F.lit(hours)).cast("bigint")
+    return F.coalesce(bucket, F.lit(FIRST_SEGMENT))
 
 
 def _keys(key) -> list[str]:

@@ -47,7 +47,12 @@ def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 24,
     """
     keys = list(keys)
     seg = SEGMENT_COL
-    df = cluster(sightings.withColumn(seg, time_segment("observed_at", segment_hours)), keys, seg)
+    # A walk follows one vehicle, so rows need their key (every snapshot row
+    # carries a plate).  Stating the filter here also gives both branches
+    # below the same input, which lets Spark reuse their shared shuffle.
+    keyed = sightings.filter(F.lit(True) if not keys else
+                             F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+    df = cluster(keyed.withColumn(seg, time_segment("observed_at", segment_hours)), keys, seg)
     order = [F.col(c).asc_nulls_first() for c in SIGHTING_ORDER]
     w = Window.partitionBy(*keys, seg).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -84,8 +89,10 @@ def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 24,
                    across.rowsBetween(Window.unboundedPreceding, -1)))
                .select(*keys, seg, "_has_prev", "_first_is_start", "_carry"))
 
-    # Step 3: complete each row.
-    j = w1.join(summary, on=[*keys, seg], how="inner")
+    # Step 3: complete each row.  Every row's segment has a summary row; a
+    # left join keeps the optimizer from adding a filter below the shuffle
+    # on this branch only, so both branches read the same exchange.
+    j = w1.join(summary, on=[*keys, seg], how="left")
     first = F.col("_rn") == 1
     is_start = F.when(first, F.col("_first_is_start")).otherwise(F.col("_internal_start"))
     movement = (F.when(first & ~F.col("_has_prev"), F.lit("new"))
