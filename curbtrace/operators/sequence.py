@@ -40,12 +40,18 @@ def _keys(key) -> list[str]:
 
 
 def cluster(df: DataFrame, key, segment: str = SEGMENT_COL) -> DataFrame:
-    """Hash-partition rows by (key, segment) once.
-
-    The ordered window and the per-segment summary below both read this one
-    exchange (Spark reuses it), so the input is scanned and shuffled once.
+    """Hash-partition rows with a key by (key, segment) once.
+
+    The ordered window and the per-segment summary both read this one
+    exchange, so the input is scanned and shuffled once.  For Spark to reuse
+    the exchange, both branches must see the same input: the summary is
+    joined back by key, from which the optimizer would infer a not-null
+    filter on that branch alone, so rows without a key (which an ordered
+    walk cannot follow anyway) are filtered here, for both.
     """
-    return df.repartition(*_keys(key), segment)
+    keys = _keys(key)
+    keyed = df.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+    return keyed.repartition(*keys, segment)
 
 
 def previous_row(df: DataFrame, key, order: Sequence[str], values: Sequence[str],

@@ -47,12 +47,9 @@ def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 24,
     """
     keys = list(keys)
     seg = SEGMENT_COL
-    # A walk follows one vehicle, so rows need their key (every snapshot row
-    # carries a plate).  Stating the filter here also gives both branches
-    # below the same input, which lets Spark reuse their shared shuffle.
-    keyed = sightings.filter(F.lit(True) if not keys else
-                             F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    df = cluster(keyed.withColumn(seg, time_segment("observed_at", segment_hours)), keys, seg)
+    # ``cluster`` keeps rows with a key (every snapshot row carries a plate)
+    # and shuffles once for both branches below.
+    df = cluster(sightings.withColumn(seg, time_segment("observed_at", segment_hours)), keys, seg)
     order = [F.col(c).asc_nulls_first() for c in SIGHTING_ORDER]
     w = Window.partitionBy(*keys, seg).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
