@@ -24,3 +24,26 @@ def test_flagship_scan_is_pruned_and_has_no_self_join(spark, tables_dir):
     # The only join attaches the small per-segment carry table; the stops are
     # never joined with themselves on row numbers.
     assert "row_num" not in plan
+
+
+def _repartition_exchanges(plan):
+    found = []
+
+    def visit(node):
+        if node.nodeName() == "Exchange" and "REPARTITION_BY_COL" in node.toString():
+            found.append(node)
+        children = node.children().iterator()
+        while children.hasNext():
+            visit(children.next())
+
+    visit(plan)
+    return found
+
+
+@pytest.mark.parametrize("name", ["trips_on_change", "trips_last_seen"])
+def test_segmented_walk_shuffles_its_input_once(spark, tables_dir, name):
+    # The rows and the per-segment summary read the same exchange, which
+    # Spark reuses only when both branches plan it identically.
+    plan = getattr(catalog, name)(spark, tables_dir)._jdf.queryExecution().sparkPlan()
+    exchanges = _repartition_exchanges(plan)
+    assert len(exchanges) == 2 and exchanges[0].sameResult(exchanges[1])
