@@ -33,7 +33,7 @@ def local_timestamp(date_text, time_text) -> Column:
     check runs first; ``try_cast`` then rejects impossible dates and times.
     """
     d, t = _col(date_text), _col(time_text)
-    text = F.concat(F.regexp_replace(d, "/", "-"), F.lit(" "), t)
+    text = F.concat(F.translate(d, "/", "-"), F.lit(" "), t)
     ok = d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN)
     return F.when(ok, text.try_cast("timestamp_ntz"))
 
