@@ -71,6 +71,12 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return (((a == b) & (a > 0)).sum(axis=-1) - chance) / used
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two full shingle sets are linked."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= LINKED * (len(a) + len(b) - common)
+
+
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
     """Two 64-bit fingerprints of each whole set."""
     with np.errstate(over="ignore"):
@@ -114,23 +120,22 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         if len(batch):
             sides = []
             for side in "ab":
-                values, ends = batch[f"shingles_{side}"].flatten().to_numpy().view(np.uint64), np.cumsum([0, *batch[f"size_{side}"].to_numpy()])
+                values, ends = batch[f"shingles_{side}"].flatten().to_numpy(), np.cumsum([0, *batch[f"size_{side}"].to_numpy()])
                 sides.append((np.frombuffer(b"".join(batch[f"wide_{side}"].to_pylist()), np.uint16).reshape(len(batch), -1), batch[f"size_{side}"].to_numpy(), values, ends))
             (wide_a, size_a, a, at_a), (wide_b, size_b, b, at_b) = sides
             for k in np.flatnonzero(estimate(wide_a, wide_b, size_a, size_b) >= UNLIKELY):
-                common = len(np.intersect1d(a[at_a[k] : at_a[k + 1]], b[at_b[k] : at_b[k + 1]], assume_unique=True))
-                linked[k] = 100 * common >= LINKED * (size_a[k] + size_b[k] - common)
+                linked[k] = similar(a[at_a[k] : at_a[k + 1]], b[at_b[k] : at_b[k + 1]])
         return {x: batch[x].filter(pa.array(linked)) for x in "ab"}
 
     side = lambda x: sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("wide", "size", "shingles")))
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), run, "a long, b long")
 
 
-def _still_apart(bands: DataFrame, labels: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Promising pairs (a, b) of one band bucket that lie in different components.
+def _links_left(bands: DataFrame, labels: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that join different components of one band bucket.
 
     In each bucket, the members outside its largest component are compared with all members, block by block.  A pair
-    that shares several buckets is compared in the first of them only.
+    that shares several buckets is compared in the first of them only, and one link between two components is enough.
     """
     bucket = ["band", "value"]
     members = bands.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -144,7 +149,7 @@ def _still_apart(bands: DataFrame, labels: DataFrame, sets: DataFrame, nodes: Da
     keep = [*bucket, "node", "component"]
     asked = members.select(*keep, own("blocks").alias("block"), each("asking").alias("ask_block"), F.lit(False).alias("asks"))
     asking = members.where("component <> main").select(*keep, each("blocks").alias("block"), own("asking").alias("ask_block"), F.lit(True).alias("asks"))
-    rows = asked.union(asking).join(sets.select("node", "wide", "size"), "node").join(nodes.select("node", "sketch"), "node")
+    rows = asked.union(asking).join(sets, "node").join(nodes.select("node", "sketch"), "node")
 
     def run(group: pa.Table) -> pa.Table:
         band = group["band"][0].as_py()
@@ -152,18 +157,22 @@ def _still_apart(bands: DataFrame, labels: DataFrame, sets: DataFrame, nodes: Da
         node, component, size = (group[c].to_numpy() for c in ("node", "component", "size"))
         wide = np.frombuffer(b"".join(group["wide"].to_pylist()), np.uint16).reshape(len(node), -1)
         sketch = group["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        shingles, ends = group["shingles"].combine_chunks().flatten().to_numpy(), np.cumsum([0, *size])
         others = np.flatnonzero(~asks)
-        a, b = [], []
+        joined, a, b = component.copy(), [], []
         for k in np.flatnonzero(asks):
             mates = others[component[others] != component[k]]
             mates = mates[np.argmax(sketch[mates] == sketch[k], axis=1) == band]
-            mates = mates[estimate(wide[mates], wide[k], size[mates], size[k]) >= UNLIKELY]
-            a += [node[k]] * len(mates)
-            b += node[mates].tolist()
+            likely = estimate(wide[mates], wide[k], size[mates], size[k])
+            order = np.argsort(-likely, kind="stable")
+            for j in mates[order[likely[order] >= UNLIKELY]]:
+                if joined[j] != joined[k] and similar(shingles[ends[k] : ends[k + 1]], shingles[ends[j] : ends[j + 1]]):
+                    joined[joined == joined[j]] = joined[k]
+                    a.append(node[k])
+                    b.append(node[j])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    found = rows.groupBy(*bucket, "block", "ask_block").applyInArrow(run, "a long, b long")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return rows.groupBy(*bucket, "block", "ask_block").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -187,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = saved(_full_sets(docs, nodes.join(met, "node").select("node", "key1", "key2")))
     links = saved(_verified(pairs, sets))
     near = bands.join(met, "node")
-    more = _verified(_still_apart(near, components(links), sets, nodes), sets)
+    more = _links_left(near, components(links), sets, nodes)
     # An id whose rows hold several texts joins their nodes.
     of_ids = own.join(nodes.select("key1", "key2", "node"), ["key1", "key2"]).select("id", "node")
     repeated = of_ids.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b <> high")
