@@ -31,20 +31,20 @@ def test_severity_of_unseen_documents(spark):
     rng = random.Random(5)
     # Made-up insults stand for toxic language.
     texts, grades = [], []
-    for k in range(900):
+    for k in range(1800):
         found, grade = prose(k, 40).split(), rng.choice([0, 0, 0, 1, 2])
         for _ in range(3):
             found.insert(rng.randrange(40), ["", rng.choice(["grumbler", "nitwit"]), rng.choice(["blaggard", "vermin"])][grade])
         texts.append(" ".join(found))
         grades.append(grade)
-    known = spark.createDataFrame([(k, g) for k, g in enumerate(grades[:600])], "doc_id long, grade int")
+    known = spark.createDataFrame([(k, g) for k, g in enumerate(grades[:1500])], "doc_id long, grade int")
     found = {r.doc_id: r for r in severity(documents(spark, texts + ODD), known).collect()}
-    assert np.mean([found[k].grade == grades[k] for k in range(600, 900)]) > 0.95
-    means = [np.mean([found[k].expected_severity for k in range(600, 900) if grades[k] == g]) for g in range(3)]
+    assert np.mean([found[k].grade == grades[k] for k in range(1500, 1800)]) > 0.95
+    means = [np.mean([found[k].expected_severity for k in range(1500, 1800) if grades[k] == g]) for g in range(3)]
     assert means[0] < 0.3 < means[1] < 1.5 < means[2]
     marks = known.select("doc_id", F.least("grade", F.lit(1)).alias("grade"))
     marked = {r.doc_id: r.toxic for r in severity(documents(spark, texts), marks).collect()}
-    assert np.mean([marked[k] == (grades[k] > 0) for k in range(600, 900)]) > 0.97
+    assert np.mean([marked[k] == (grades[k] > 0) for k in range(1500, 1800)]) > 0.97
 
 
 def test_severity_without_labels(spark):
