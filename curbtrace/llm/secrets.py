@@ -101,8 +101,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secrets(table(spark, root, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     number = lambda keep: F.size(F.filter("spans", keep)).cast("long")
+    of_kind = lambda kind: number(lambda s: s["kind"] == kind).alias(f"n_{kind}")
     return found.select(
-        "doc_id", *(number(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}") for kind in KINDS),
+        "doc_id", *map(of_kind, KINDS),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "alone")), 256).alias("base_sha256"), listed("spans").alias("spans"),
         number(lambda s: s["live"]).alias("n_live"), number(lambda s: ~s["live"]).alias("n_copied"),
     )

@@ -1,8 +1,11 @@
+import hashlib
+import os
 import re
 
 from pyspark.sql import functions as F
 
-from curbtrace.llm.secrets import secrets, without_live_secrets
+from curbtrace.llm.secrets import document_secrets, secrets, without_live_secrets
+from tests.conftest import data_root
 from tests.llm.texts import ODD, documents, prose
 
 # All credentials here are made up for the tests.
@@ -47,3 +50,12 @@ def test_runs_no_python(spark):
 
 def test_no_documents(spark):
     assert secrets(documents(spark, [])).count() == 0
+
+
+def test_digests_of_a_whole_table(spark):
+    tables = os.path.join(data_root(), "odd")
+    texts = {(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()}
+    digest = lambda text: hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in expected(text)).encode()).hexdigest()
+    number = lambda text, kind: sum(k == kind for k, _, _ in expected(text))
+    found = document_secrets(spark, tables).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256").collect()
+    assert {tuple(r) for r in found} == {(k, number(t, "assign"), number(t, "access"), number(t, "hex"), digest(t)) for k, t in texts}
