@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from curbtrace.llm.frames import map_arrow, table
 
 #: How byte-level vocabularies of this kind split a text; merges never cross pieces.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Remembered pieces of a task; the memory starts afresh when full.
-REMEMBERED = 200_000
+#: Remembered pieces of a task, some 100 MB.  When full, the newer half is forgotten: common pieces come early.
+REMEMBERED = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -57,32 +58,31 @@ class Vocabulary(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
-            self.clear()
+            for old in list(islice(reversed(self), REMEMBERED // 2)):
+                del self[old]
         self[piece] = packed = np.array(self.merged(piece.encode("utf-8", "replace")), "<u4").tobytes()
         return packed
 
     def merged(self, piece: bytes) -> list[int]:
         """Tokens of one piece."""
-        symbols = [self.first[b] for b in piece]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols) and (found := self.merges.get((symbols[left], symbols[right]))):
-                heapq.heappush(queue, (found[0], left, right, symbols[left], symbols[right], found[1]))
-
-        for k in range(len(symbols) - 1):
-            offer(k, k + 1)
+        first, merges = self.first, self.merges
+        symbols = [first[b] for b in piece]
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        queue = [(*merges[pair], k, k + 1, *pair) for k, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in merges]
+        heapq.heapify(queue)
         while queue:
-            _, left, right, a, b, joined = heapq.heappop(queue)
+            _, joined, left, right, a, b = heapq.heappop(queue)
             if symbols[left] != a or symbols[right] != b or after[left] != right:
                 continue
             symbols[left], symbols[right] = joined, -1
-            after[left] = after[right]
-            if after[right] < len(symbols):
-                before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
+            after[left] = right = after[right]
+            if right < size:
+                before[right] = left
+                if (pair := (joined, symbols[right])) in merges:
+                    heapq.heappush(queue, (*merges[pair], left, right, *pair))
+            if (right := before[left]) >= 0 and (pair := (symbols[right], joined)) in merges:
+                heapq.heappush(queue, (*merges[pair], right, left, *pair))
         return [s for s in symbols if s >= 0]
 
     def encode(self, text: str) -> bytes:
