@@ -77,7 +77,7 @@ def mean_time(ts: str):
     thousand rows) and divided by the number of non-null values.
     """
     total = F.sum(ntz_micros(ts).cast("decimal(38,0)"))
-    return ntz_from_micros((total / F.count(ts)).cast("bigint"))
+    return ntz_from_micros(F.call_function("div", total, F.count(ts)).cast("bigint"))
 
 
 def daily_summary(origins: DataFrame, by: Sequence[str] = (), day_col: str = "day_label") -> DataFrame:

@@ -20,7 +20,7 @@ def area_trips(sightings: DataFrame) -> DataFrame:
     return pair_stops(stops, keys=AREA_TRIP_KEYS)
 
 
-def area_change_trips(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
+def area_change_trips(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
     """Change trips detected per (area, plate).
 
     Each area's sightings of a vehicle are walked on their own, so a vehicle

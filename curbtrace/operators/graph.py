@@ -11,6 +11,8 @@ short and a lost executor only repeats one step.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +31,19 @@ def flow_edges(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
-             max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6) -> DataFrame:
     """Ranks (summing to 1) of the nodes of a weighted edge list.
 
     Iterates until the L1 change bounds every node's remaining relative error
     by ``rel_tol`` (the error after a step is at most ``change * d / (1 - d)``
-    in L1, and no rank is below ``(1 - d) / N``).  Each step refers to the
-    previous rank vector twice, so the vector is checkpointed to the shared
-    folder every step (lazily: the one aggregate per step that yields the
-    change and the next dangling mass also writes it), which keeps both the
-    plan and the lineage one step deep.
+    in L1, and no rank is below ``(1 - d) / N``).  A step shrinks the change at
+    least by ``d``, which bounds the number of steps; if rounding keeps the
+    ranks from settling within it, ``ArithmeticError`` is raised.  The edges and
+    each rank vector are computed once and checkpointed to the shared folder.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    edges = edges.checkpoint()
     nodes = (edges.select(F.col("src_lat").alias("cell_lat"), F.col("src_lon").alias("cell_lon"))
              .unionByName(edges.select(F.col("dst_lat").alias("cell_lat"), F.col("dst_lon").alias("cell_lon")))
              .distinct())
@@ -60,7 +61,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
     tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
     rank = nodes.select(*NODE, "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = rank.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
-    for _ in range(max_iter):
+    steps = math.ceil(math.log(tol / 2) / math.log(damping)) + 1
+    for _ in range(steps):
         contrib = (links.join(rank.select(F.col("cell_lat").alias("src_lat"),
                                           F.col("cell_lon").alias("src_lon"), "rank"),
                               on=["src_lat", "src_lon"])
@@ -71,14 +73,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
                .join(contrib, on=NODE, how="left")
                .select(*NODE, "has_out", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = new.checkpoint(eager=False)
+        new = new.checkpoint()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
         rank = new.drop("old")
         dangling = stats.dangling or 0.0
-        if stats.change is not None and stats.change < tol:
-            break
-    return rank.select(*NODE, F.col("rank").alias("pagerank"))
+        if stats.change < tol:
+            return rank.select(*NODE, F.col("rank").alias("pagerank"))
+    raise ArithmeticError(f"ranks of {n} cells still change by {stats.change} after {steps} steps")
 
 
 def cell_flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:

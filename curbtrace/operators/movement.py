@@ -25,7 +25,7 @@ from ..functions.timeparse import local_timestamp, ntz_micros
 from .sightings import SIGHTING_ORDER
 from .walk import walk
 
-def flag_movement(sightings: DataFrame, keys=("plate",), segment_hours: int = 24) -> DataFrame:
+def flag_movement(sightings: DataFrame, keys=("plate",), segment_hours: int = 1) -> DataFrame:
     """Every sighting with ``movement`` (new, parked, moved), ``is_start``,
     ``start_before`` and ``run_start`` (see ``walk``)."""
     return walk(sightings, keys, segment_hours)
@@ -60,7 +60,7 @@ CHANGE_TRIP_COLUMNS = ["plate", "from_lat", "from_lon", "from_date", "from_time"
                        "to_lat", "to_lon", "to_date", "to_time", "to_energylevel", "distance_km"]
 
 
-def change_trips(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
+def change_trips(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
     """Trips by position change, with energy at both ends and distance."""
     return change_trips_from_flags(flag_movement(sightings, segment_hours=segment_hours)) \
         .select(*CHANGE_TRIP_COLUMNS)
@@ -86,7 +86,7 @@ def state_from_flags(flagged: DataFrame, keys=("plate",)) -> DataFrame:
                       "last_observed_at")
 
 
-def vehicle_state(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
+def vehicle_state(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
     """Current state per plate (never evicted)."""
     return state_from_flags(flag_movement(sightings, segment_hours=segment_hours))
 
@@ -98,7 +98,7 @@ def _run_groups(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("_run", run_key)
 
 
-def parked_runs(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
+def parked_runs(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
     """Every parked run with its first and last sighting and dwell time.
 
     Carries ``first_source_file`` (the run's first sighting's file) for area
@@ -124,11 +124,11 @@ def parked_runs(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
         F.col("_run.source_file").alias("first_source_file"))
 
 
-def stop_dwell_times(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
+def stop_dwell_times(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
     return parked_runs(sightings, segment_hours).drop("first_source_file")
 
 
-def charging_sessions(sightings: DataFrame, segment_hours: int = 24) -> DataFrame:
+def charging_sessions(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
     """Parked runs whose largest valid energy (0-100) exceeds the first valid one."""
     runs = _run_groups(flag_movement(sightings, segment_hours=segment_hours))
     energy = F.col("energyLevel")
@@ -184,7 +184,7 @@ def seeded_sightings(sightings: DataFrame, state: DataFrame) -> DataFrame:
     return kept.unionByName(seeds)
 
 
-def incremental_step(sightings: DataFrame, state: DataFrame, segment_hours: int = 24):
+def incremental_step(sightings: DataFrame, state: DataFrame, segment_hours: int = 1):
     """Continue trip detection from saved state.
 
     Returns ``(trips, new_state)``: change trips of the new sightings (the

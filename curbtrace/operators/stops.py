@@ -32,13 +32,13 @@ def last_seen(sightings: DataFrame, keys=("plate",), coord_type: str = "double")
     return df.groupBy(*keys, "lat", "lon").agg(F.max("observed_at").alias("last_time"))
 
 
-def rank_stops(stops: DataFrame, keys=("plate",), segment_hours: int = 24) -> DataFrame:
+def rank_stops(stops: DataFrame, keys=("plate",), segment_hours: int = 1) -> DataFrame:
     """Add ``row_num``: 1..n per vehicle by ``last_time``, ``lat``, ``lon`` (nulls first)."""
     seg = stops.withColumn(SEGMENT_COL, time_segment("last_time", segment_hours))
     return row_number_in_order(seg, list(keys), STOP_ORDER).drop(SEGMENT_COL)
 
 
-def pair_stops(stops: DataFrame, keys=("plate",), segment_hours: int = 24) -> DataFrame:
+def pair_stops(stops: DataFrame, keys=("plate",), segment_hours: int = 1) -> DataFrame:
     """Pair each stop with the vehicle's next stop: n stops give n - 1 trips.
 
     Equivalent to the self-join of numbered stops on ``row_num + 1`` but
@@ -55,7 +55,7 @@ def pair_stops(stops: DataFrame, keys=("plate",), segment_hours: int = 24) -> Da
 
 
 def trips_last_seen(sightings: DataFrame, coord_type: str = "double",
-                    segment_hours: int = 24) -> DataFrame:
+                    segment_hours: int = 1) -> DataFrame:
     """Last-seen trips of every plate from valid sightings."""
     return pair_stops(last_seen(sightings, coord_type=coord_type), segment_hours=segment_hours)
 

@@ -39,7 +39,7 @@ def _same_position(a: Column, b: Column) -> Column:
                       F.lit(False))
 
 
-def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 24,
+def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 1,
          start_values=START_VALUES) -> DataFrame:
     """Add to every sighting: ``movement``, ``is_start``, ``start_before``
     (the latest start strictly before it) and ``run_start`` (the start of

@@ -21,6 +21,7 @@ from ..operators import movement as M
 from ..operators import sightings as S
 from ..operators import stops as ST
 from ..operators.graph import cell_flow_rank as _cell_flow_rank
+from ..schemas import CAR_SIGHTINGS
 from ..session import apply_recommended_conf, scratch_dir
 from ..sources import feed as FD
 from ..sources import sinks as SK
@@ -33,7 +34,7 @@ from . import jobs as J
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     apply_recommended_conf(spark)
-    return read_table(spark, root, "car_sightings")
+    return read_table(spark, root, "car_sightings", CAR_SIGHTINGS)
 
 
 def _sightings(spark, root) -> DataFrame:
@@ -73,8 +74,10 @@ def _payloads(spark, root) -> DataFrame:
 
 
 def parse_observed_at(spark, root):
-    """Valid sightings with their local timestamp."""
-    return S.parse_observed_at(_raw(spark, root))
+    """Valid sightings with their local timestamp; the others go to a quarantine table."""
+    raw = _raw(spark, root)
+    J.write_quarantine(raw, f"{scratch_dir(spark, 'parse')}/quarantine")
+    return S.parse_observed_at(raw)
 
 
 def coerce_timestamp(spark, root):
@@ -122,9 +125,7 @@ def trips_last_seen_job(spark, root):
 
 def trips_table_sink(spark, root):
     """Last-seen trips saved as a named Parquet table and read back."""
-    path = scratch_dir(spark, "trips-table")
-    SK.save_table(_trips_ls(spark, root), "saved_trips", path)
-    return SK.save_table(_trips_ls(spark, root), "saved_trips", path)
+    return SK.save_table(_trips_ls(spark, root), "saved_trips", scratch_dir(spark, "trips-table"))
 
 
 # ------------------------------------------------------------------ change trips
@@ -360,7 +361,8 @@ def map_layers_job(spark, root):
 def layers_sink(spark, root):
     """The data layer written as CSV and read back as text."""
     out = scratch_dir(spark, "layers")
-    annotated = _annotated(spark, root)
+    trips = SK.save_table(_trips_ls(spark, root), "layer_trips", f"{out}/trips")
+    annotated = A.annotate(trips)
     layer = LY.data_layer(A.trip_origins(annotated))
     SK.layers_sink({"data_layer": layer,
                     "time_annotations": A.time_annotations(annotated),
@@ -465,8 +467,10 @@ def snapshot_sink(spark, root):
 
 
 def feed_parse(spark, root):
-    """Decoded feed elements of every valid payload."""
-    return FD.feed_parse(_payloads(spark, root))
+    """Decoded feed elements of every valid payload; the others are listed in a table of bad payloads."""
+    payloads = _payloads(spark, root)
+    FD.bad_payloads(payloads).write.parquet(f"{scratch_dir(spark, 'feed')}/bad_payloads")
+    return FD.feed_parse(payloads)
 
 
 def feed_flatten(spark, root):

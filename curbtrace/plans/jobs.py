@@ -23,6 +23,7 @@ from ..operators.stops import trips_last_seen
 from ..sources import feed as FD
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
+from ..sources.tables import read_if_present
 
 
 def _parquet(df: DataFrame, path: str, sort_by=None) -> DataFrame:
@@ -67,7 +68,12 @@ def trips_on_change_job(raw: DataFrame, out_root: str) -> DataFrame:
 # ------------------------------------------------------------------ state
 
 
-def write_state_version(state: DataFrame, state_root: str) -> str:
+def new_version() -> str:
+    """A name for a version that sorts after all earlier ones."""
+    return f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_state_version(state: DataFrame, state_root: str, name: str | None = None) -> str:
     """Write a new complete version of the state table; returns its path.
 
     Versions are folders ``v-<millis>-<id>``.  After a version's write has
@@ -76,7 +82,7 @@ def write_state_version(state: DataFrame, state_root: str) -> str:
     replacing the state is atomic for readers, and a failed write leaves the
     previous version current.
     """
-    name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    name = name or new_version()
     path = os.path.join(state_root, name)
     state.write.mode("errorifexists").parquet(path)
     spark = state.sparkSession
@@ -87,25 +93,32 @@ def write_state_version(state: DataFrame, state_root: str) -> str:
 
 def read_current_state(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The newest committed state version under ``state_root``, or None."""
-    try:
-        log = spark.read.parquet(os.path.join(state_root, "_versions"))
-    except Exception:
+    log = read_if_present(spark, os.path.join(state_root, "_versions"))
+    if log is None:
         return None
     newest = log.agg(F.max("version")).first()[0]
     return None if newest is None else spark.read.parquet(os.path.join(state_root, newest))
 
 
 def trips_incremental_job(raw: DataFrame, saved_state: DataFrame, out_root: str) -> DataFrame:
-    """Continue from saved state: append trips, upsert state by plate.
+    """Continue from saved state: add this run's trips, upsert state by plate.
 
-    Trips go to ``<out_root>/trips`` (appended); the merged state is written as
-    a new version under ``<out_root>/state``.
+    Both are written under one new version, the trips to
+    ``<out_root>/trips/<version>``, and published together when the version is
+    logged.  A run that fails before that leaves nothing that readers see, so
+    it can be repeated.  Returns the trips of all published runs.
     """
     trips, advanced = M.incremental_step(sightings(raw), saved_state)
-    trips_path = os.path.join(out_root, "trips")
-    trips.write.mode("append").parquet(trips_path)
-    write_state_version(M.merge_state(saved_state, advanced), os.path.join(out_root, "state"))
-    return raw.sparkSession.read.parquet(trips_path)
+    version = new_version()
+    trips.write.parquet(os.path.join(out_root, "trips", version))
+    write_state_version(M.merge_state(saved_state, advanced), os.path.join(out_root, "state"), version)
+    return read_published_trips(raw.sparkSession, out_root)
+
+
+def read_published_trips(spark: SparkSession, out_root: str) -> DataFrame:
+    """Trips of all incremental runs under ``out_root`` that were completed."""
+    versions = spark.read.parquet(os.path.join(out_root, "state", "_versions")).collect()
+    return spark.read.parquet(*(os.path.join(out_root, "trips", v.version) for v in versions))
 
 
 def state_merge_job(raw: DataFrame, saved_state: DataFrame, out_root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate results (checkpoints, stream state, exported
 layers) put them under the folder named by ``spark.checkpoint.dir`` so that
-every executor of a cluster sees them.  Only when that setting is absent (a
-local test session) is a private temporary folder created and registered.
+every executor of a cluster sees them.  Only a single-process session without
+that setting gets a private temporary folder; on a cluster it is required.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.removeprefix("file:")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="curbtrace-ckpt-")
     sc.setCheckpointDir(configured)
     current = sc.getCheckpointDir() or configured

@@ -25,12 +25,16 @@ def save_table(df: DataFrame, name: str, path: str, sort_by=None) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _layer_writer(df: DataFrame, time_format: str):
+    """Headed CSV that keeps text as it is, with fixed timestamp text."""
+    return (df.write.mode("overwrite").option("header", "true")
+            .option("timestampNTZFormat", time_format).option("timestampFormat", time_format)
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+
+
 def write_layer(df: DataFrame, path: str, time_format: str = LAYER_TIME_FORMAT) -> None:
     """One headed CSV (no index column) with fixed timestamp text."""
-    (df.coalesce(1).write.mode("overwrite").option("header", "true")
-     .option("timestampNTZFormat", time_format).option("timestampFormat", time_format)
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    _layer_writer(df.coalesce(1), time_format).csv(path)
 
 
 def layers_sink(layers: Mapping[str, DataFrame], root: str,
@@ -46,8 +50,7 @@ def layers_sink(layers: Mapping[str, DataFrame], root: str,
         path = os.path.join(root, name)
         fmt = formats.get(name, LAYER_TIME_FORMAT)
         if name == "trip_origins":
-            (df.write.mode("overwrite").option("header", "true")
-             .option("timestampNTZFormat", fmt).option("timestampFormat", fmt).csv(path))
+            _layer_writer(df, fmt).csv(path)
         else:
             write_layer(df, path, fmt)
         paths[name] = path

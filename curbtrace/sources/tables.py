@@ -4,28 +4,26 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one table; Catalyst prunes columns and pushes filters to the scan.
-
-    A Parquet row group is the smallest unit a scan task reads, so a table
-    stored as one or a few large row groups scans in a few tasks, and all the
-    work before the first shuffle (text parsing, partial aggregation) runs on
-    those few cores.  With ``spread``, a scan with fewer tasks than the
-    default parallelism is hash-partitioned over it first (by all columns:
-    deterministic, so a lost task recomputes the same rows).  A large,
-    multi-file table already scans in many tasks and is left untouched.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, *[F.col(c) for c in df.columns])
-    return df
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one table, with a fixed schema if given; Catalyst prunes columns and pushes filters to the scan."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

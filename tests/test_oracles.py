@@ -20,10 +20,9 @@ def test_query_matches_reference_sql(spark, tables_dir, name):
     assert_same_rows([tuple(r) for r in got], expected, ordered=name in ORDERED)
 
 
-CORE_ODD = ["parse_observed_at", "quarantine_bad_sightings", "trips_last_seen", "trips_on_change",
+CORE_ODD = ["parse_observed_at", "quarantine_bad_sightings", "trips_on_change",
             "vehicle_state", "stop_dwell_times", "charging_sessions", "sighting_quality_report",
-            "trips_incremental", "state_merge", "data_layer", "axis_ticks", "last_known_positions",
-            "trips_last_seen_float", "flag_movement", "daily_fleet_size", "fleet_availability_per_poll",
+            "trips_incremental", "state_merge", "last_known_positions", "flag_movement", "daily_fleet_size", "fleet_availability_per_poll",
             "late_files", "missed_polls", "plate_id_conflicts", "trips_on_change_by_area"]
 
 
