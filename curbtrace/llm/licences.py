@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbtrace.llm.frames import map_arrow
+from curbtrace.llm.frames import map_arrow, saved
 
 #: Cosine from which on a passage counts as a notice.
 SIMILAR = 0.6
@@ -94,7 +94,7 @@ def file_licences(files: DataFrame) -> DataFrame:
 
     rows = files.select("id", F.col("path").cast("string").alias("path"), "text")
     kind = rows.schema["id"].dataType.simpleString()
-    rows = map_arrow(rows, run, f"id {kind}, path string, licence string, similarity double")
+    rows = saved(map_arrow(rows, run, f"id {kind}, path string, licence string, similarity double"))
     # "/a/b/c.txt" lies in folder "/a/b", whose ancestors are "/a" and "".
     rows = rows.withColumn("folder", F.regexp_replace(F.concat(F.lit("/"), F.regexp_replace("path", "^/+", "")), "/[^/]*$", ""))
     stated = rows.where(F.regexp_like(F.regexp_extract("path", "[^/]*$", 0), F.lit(LICENCE_FILE)) & F.col("licence").isNotNull())

@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtrace.llm.frames import map_arrow, shared_folder, table
+from curbtrace.llm.frames import map_arrow, saved, shared_folder, table
 
 #: Payload bytes from which on a repeated payload is stored once.
 REVISIT_BYTES = 0
 #: Captures in one archive; a reader task holds one archive at a time.
 ARCHIVE_CAPTURES = 2000
+#: Repeated payloads, of some 60 bytes each, up to which their list is broadcast.
+BROADCAST_ROWS = 100_000
 
 _RECORD = "record_id string, kind string, target string, concurrent_to string, refers_to string, payload binary, payload_bytes long, payload_digest string, fields map<string,string>"
 
@@ -46,8 +48,10 @@ def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:
     """
     rows = captures.select(F.col("capture_id").cast("long").alias("capture"), F.regexp_replace("url", "[\\r\\n]", " ").alias("url"), F.coalesce("body", F.lit("")).alias("body"), F.monotonically_increasing_id().alias("row"))
     rows = rows.withColumn("digest", payload_digest(F.col("body")))
-    latest = rows.where(F.octet_length("body") >= REVISIT_BYTES).groupBy("digest").agg(F.max(F.struct("capture", "row")).alias("latest"))
-    rows = rows.join(latest, "digest", "left").withColumn("latest", F.coalesce("latest", F.struct("capture", "row")))
+    latest = rows.where(F.octet_length("body") >= REVISIT_BYTES).groupBy("digest").agg(F.max(F.struct("capture", "row")).alias("latest"), F.count("*").alias("n"))
+    latest = saved(latest.where("n > 1").drop("n"))
+    # Few payloads repeat as a rule; with a short list of them, no body needs to be shuffled.
+    rows = rows.join(F.broadcast(latest) if latest.count() <= BROADCAST_ROWS else latest, "digest", "left").withColumn("latest", F.coalesce("latest", F.struct("capture", "row")))
     record_id = lambda part, row: F.concat(F.lit("<urn:capture:"), row.cast("string"), F.lit(f":{part}>"))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value)
     own, url = record_id("response", F.col("row")), F.col("url")
@@ -102,27 +106,32 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return map_arrow(files, run, _RECORD)
 
 
-def transactions(records: DataFrame) -> DataFrame:
+def transactions(records: DataFrame, bodies: bool = True) -> DataFrame:
     """One nested row per capture: (record_id, target, response, request, metadata).
 
-    ``response`` has the record's kind, the payload's size and digest, and for revisits those of the record that it
-    refers to, as ``refers_to``.  A capture without a request or metadata record has null there.
+    The request and metadata records join the response or revisit record that they name in WARC-Concurrent-To.
+    ``response`` has the record's kind, its payload's size and digest, for revisits the record referred to, and with
+    ``bodies`` the payload.  A capture without a request or metadata record has null there; records that name no
+    stored response are left out.
     """
-    main = records.where("kind in ('response', 'revisit')")
-    part = lambda kind: records.where(F.col("kind") == kind).select(F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id"), F.col("payload").cast("string").alias("text"), "fields").alias(kind))
-    stored = main.where("kind = 'response'").select(F.col("record_id").alias("refers_to"), F.struct("record_id", "payload_bytes", "payload_digest").alias("stored"))
-    whole = main.join(part("request"), "record_id", "left").join(part("metadata"), "record_id", "left").join(stored, "refers_to", "left")
-    full = lambda name: F.coalesce(F.col(f"stored.{name}"), F.col(name)).alias(name)
-    response = F.struct("kind", full("payload_bytes"), full("payload_digest"), F.col("refers_to"), "payload")
-    return whole.select("record_id", "target", response.alias("response"), "request", "metadata")
+    own = F.col("kind").isin("response", "revisit")
+    only = lambda condition, value: F.first(F.when(condition, value), ignorenulls=True)
+    note = F.struct(F.col("record_id"), F.col("payload").cast("string").alias("text"), F.col("fields"))
+    response = F.struct("kind", "payload_bytes", "payload_digest", "refers_to", *(["payload"] if bodies else []))
+    whole = records.where("kind in ('response', 'revisit', 'request', 'metadata')").select(
+        F.when(own, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture"), "kind", F.when(own, F.col("target")).alias("target"),
+        F.when(own, response).alias("response"), F.when(~own, note).alias("note"))
+    whole = whole.groupBy("capture").agg(F.first("target", ignorenulls=True).alias("target"), F.first("response", ignorenulls=True).alias("response"), *(only(F.col("kind") == k, F.col("note")).alias(k) for k in ("request", "metadata")))
+    return whole.where("response is not null").withColumnRenamed("capture", "record_id")
 
 
 def page_captures(spark: SparkSession, root: str) -> DataFrame:
     """The pages table written as archives in the shared folder, read back and assembled."""
     folder = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(table(spark, root, "pages").select(F.col("page_id").alias("capture_id"), "url", F.col("html").alias("body")), folder)
-    found = transactions(read_records(spark, folder))
-    number = lambda text: F.regexp_extract(text, "capture-id: (-?[0-9]+)", 1).cast("long")
-    rows = found.select("record_id", number(F.col("metadata.text")).alias("page_id"), "response.payload_bytes", "response.payload_digest", F.col("response.kind").alias("record_type"), F.col("response.refers_to").alias("record"))
-    pages = rows.where("record_type = 'response'").select(F.col("record_id").alias("record"), F.col("page_id").alias("refers_to"))
-    return rows.join(pages, "record", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    number = F.regexp_extract("metadata.text", "capture-id: (-?[0-9]+)", 1).try_cast("long")
+    found = saved(transactions(read_records(spark, folder), bodies=False).select("record_id", number.alias("page_id"), "response.*"))
+    # A revisit record holds no payload; its size and digest are those of the response that it refers to.
+    stored = found.where("kind = 'response'").select(F.col("record_id").alias("refers_to"), *(F.col(c).alias(f"stored_{c}") for c in ("page_id", "payload_bytes", "payload_digest")))
+    full = lambda c: F.coalesce(f"stored_{c}", c).alias(c)
+    return found.join(stored, "refers_to", "left").select("page_id", full("payload_bytes"), full("payload_digest"), F.col("kind").alias("record_type"), F.col("stored_page_id").alias("refers_to"))

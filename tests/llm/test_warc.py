@@ -26,7 +26,7 @@ def test_small_payloads_and_repeated_rows(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (5, "u", "long"), (5, "u", "long"), (None, "u", "long")], "capture_id long, url string, body string")
     write_archives(rows, str(tmp_path / "out"))
     kinds = transactions(read_records(spark, str(tmp_path / "out"))).select("response.kind", "response.payload_bytes").collect()
-    assert sorted(map(tuple, kinds)) == [("response", 2), ("response", 2), ("response", 4), ("revisit", 4), ("revisit", 4)]
+    assert sorted(map(tuple, kinds)) == [("response", 2), ("response", 2), ("response", 4), ("revisit", 0), ("revisit", 0)]
 
 
 def test_reads_gzipped_archives_and_lone_responses(spark, tmp_path):
