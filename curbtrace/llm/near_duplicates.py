@@ -58,6 +58,11 @@ def filled_up(sketch: np.ndarray) -> np.ndarray:
     return sketch if filled.all() else sketch[_PROBES[np.arange(BUCKETS), np.argmax(filled[_PROBES], axis=1)]]
 
 
+def bands_of(shingle_set: np.ndarray) -> np.ndarray:
+    """The registers of a set that isn't empty, those of a band joined in one integer."""
+    return filled_up(registers(shingle_set, BUCKETS)).view(np.int64)
+
+
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard similarity from register rows, less the matches expected by chance.
 
@@ -71,6 +76,17 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return (((a == b) & (a > 0)).sum(axis=-1) - chance) / used
 
 
+def wide_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``WIDE_BUCKETS`` registers for each set.  Sets travel without them: they would double the rows."""
+    return np.array([registers(s, WIDE_BUCKETS) for s in sets], np.uint16).reshape(-1, WIDE_BUCKETS)
+
+
+def _as_sets(column: pa.Array | pa.ChunkedArray, size: np.ndarray) -> list[np.ndarray]:
+    """The shingle sets of an Arrow column of lists."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return np.split(whole.flatten().to_numpy().view(np.uint64), np.cumsum(size)[:-1]) if len(size) else []
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two full shingle sets are linked."""
     common = len(np.intersect1d(a, b, assume_unique=True))
@@ -90,7 +106,7 @@ def sketches(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         for found in words(batch["text"], SPACED):
             sets = shingles(found.hashes, found.bounds, SHINGLE_WORDS)
             keys = _set_keys(sets).view(np.int64)
-            bands = [filled_up(registers(s, BUCKETS)).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
+            bands = [bands_of(s) if len(s) else np.zeros(0, np.int64) for s in sets]
             yield {"id": batch["id"][found.first : found.first + len(sets)], "n_shingles": np.array([len(s) for s in sets]), "key1": keys[:, 0], "key2": keys[:, 1], "sketch": lists(bands, pa.int64())}
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -98,7 +114,7 @@ def sketches(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, wide, size, shingles) for each of ``nodes`` (node, key1, key2), from the documents' texts."""
+    """(node, size, shingles) for each of ``nodes`` (node, key1, key2), from the documents' texts."""
 
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         wanted = np.stack([batch["key1"].to_numpy(), batch["key2"].to_numpy()], axis=1)
@@ -106,32 +122,28 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             sets = shingles(found.hashes, found.bounds, SHINGLE_WORDS)
             same = (_set_keys(sets).view(np.int64) == wanted[found.first : found.first + len(sets)]).all(axis=1)
             own = [s for s, x in zip(sets, same, strict=True) if x]
-            yield {"node": batch["node"][found.first : found.first + len(sets)].filter(pa.array(same)), "wide": pa.array([registers(s, WIDE_BUCKETS).tobytes() for s in own], pa.binary()), "size": np.array([len(s) for s in own], np.int64), "shingles": lists([s.view(np.int64) for s in own], pa.int64())}
+            yield {"node": batch["node"][found.first : found.first + len(sets)].filter(pa.array(same)), "size": np.array([len(s) for s in own], np.int64), "shingles": lists([s.view(np.int64) for s in own], pa.int64())}
 
     texts = docs.join(nodes, F.col("id") == F.col("node")).select("node", "key1", "key2", "text")
-    return map_arrow(texts, run, "node long, wide binary, size long, shingles array<long>")
+    return map_arrow(texts, run, "node long, size long, shingles array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
 
     def run(batch: pa.RecordBatch) -> dict:
-        linked = np.zeros(len(batch), bool)
-        if len(batch):
-            sides = []
-            for side in "ab":
-                values, ends = batch[f"shingles_{side}"].flatten().to_numpy(), np.cumsum([0, *batch[f"size_{side}"].to_numpy()])
-                sides.append((np.frombuffer(b"".join(batch[f"wide_{side}"].to_pylist()), np.uint16).reshape(len(batch), -1), batch[f"size_{side}"].to_numpy(), values, ends))
-            (wide_a, size_a, a, at_a), (wide_b, size_b, b, at_b) = sides
-            for k in np.flatnonzero(estimate(wide_a, wide_b, size_a, size_b) >= UNLIKELY):
-                linked[k] = similar(a[at_a[k] : at_a[k + 1]], b[at_b[k] : at_b[k + 1]])
+        size_a, size_b = (batch[f"size_{side}"].to_numpy() for side in "ab")
+        sets_a, sets_b = _as_sets(batch["shingles_a"], size_a), _as_sets(batch["shingles_b"], size_b)
+        linked = estimate(wide_sketches(sets_a), wide_sketches(sets_b), size_a, size_b) >= UNLIKELY
+        for k in np.flatnonzero(linked):
+            linked[k] = similar(sets_a[k], sets_b[k])
         return {x: batch[x].filter(pa.array(linked)) for x in "ab"}
 
-    side = lambda x: sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("wide", "size", "shingles")))
+    side = lambda x: sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "shingles")))
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), run, "a long, b long")
 
 
-def _links_left(bands: DataFrame, labels: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links_left(bands: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that join different components of one band bucket.
 
     In each bucket, the members outside its largest component are compared with all members, block by block.  A pair
@@ -145,20 +157,23 @@ def _links_left(bands: DataFrame, labels: DataFrame, sets: DataFrame, nodes: Dat
     outside = (F.floor((F.col("members") - F.col("most") - 1) / BLOCK) + 1).cast("int")
     members = members.join(mixed.select(*bucket, F.col("main.component").alias("main"), blocks.alias("blocks"), outside.alias("asking")), bucket)
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    keep = [*bucket, "node", "component"]
-    asked = members.select(*keep, own("blocks").alias("block"), each("asking").alias("ask_block"), F.lit(False).alias("asks"))
-    asking = members.where("component <> main").select(*keep, each("blocks").alias("block"), own("asking").alias("ask_block"), F.lit(True).alias("asks"))
-    rows = asked.union(asking).join(sets, "node").join(nodes.select("node", "sketch"), "node")
+    each = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    cell = lambda block, ask_block: F.struct(block.alias("block"), ask_block.alias("ask_block"))
+    # Where a member both asks and is asked, one row does for both.
+    asked = F.transform(each("asking"), lambda k: cell(own("blocks"), k))
+    asking = F.transform(each("blocks"), lambda k: cell(k, own("asking")))
+    outside = F.col("component") != F.col("main")
+    cells = members.withColumn("cell", F.explode(F.when(outside, F.array_union(asked, asking)).otherwise(asked)))
+    rows = cells.select(*bucket, "node", "component", "cell.*", (F.col("cell.block") == own("blocks")).alias("asked"), (outside & (F.col("cell.ask_block") == own("asking"))).alias("asks"))
+    rows = rows.join(sets, "node")
 
     def run(group: pa.Table) -> pa.Table:
         band = group["band"][0].as_py()
-        asks = group["asks"].to_numpy()
-        node, component, size = (group[c].to_numpy() for c in ("node", "component", "size"))
-        wide = np.frombuffer(b"".join(group["wide"].to_pylist()), np.uint16).reshape(len(node), -1)
-        sketch = group["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        shingles, ends = group["shingles"].combine_chunks().flatten().to_numpy(), np.cumsum([0, *size])
-        others = np.flatnonzero(~asks)
+        node, component, size, asked, asks = (group[c].to_numpy() for c in ("node", "component", "size", "asked", "asks"))
+        sets = _as_sets(group["shingles"], size)
+        wide = wide_sketches(sets)
+        sketch = np.array([bands_of(s) for s in sets])
+        others = np.flatnonzero(asked)
         joined, a, b = component.copy(), [], []
         for k in np.flatnonzero(asks):
             mates = others[component[others] != component[k]]
@@ -166,7 +181,7 @@ def _links_left(bands: DataFrame, labels: DataFrame, sets: DataFrame, nodes: Dat
             likely = estimate(wide[mates], wide[k], size[mates], size[k])
             order = np.argsort(-likely, kind="stable")
             for j in mates[order[likely[order] >= UNLIKELY]]:
-                if joined[j] != joined[k] and similar(shingles[ends[k] : ends[k + 1]], shingles[ends[j] : ends[j + 1]]):
+                if joined[j] != joined[k] and similar(sets[k], sets[j]):
                     joined[joined == joined[j]] = joined[k]
                     a.append(node[k])
                     b.append(node[j])
@@ -196,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = saved(_full_sets(docs, nodes.join(met, "node").select("node", "key1", "key2")))
     links = saved(_verified(pairs, sets))
     near = bands.join(met, "node")
-    more = _links_left(near, components(links), sets, nodes)
+    more = _links_left(near, components(links), sets)
     # An id whose rows hold several texts joins their nodes.
     of_ids = own.join(nodes.select("key1", "key2", "node"), ["key1", "key2"]).select("id", "node")
     repeated = of_ids.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b <> high")
