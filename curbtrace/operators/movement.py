@@ -31,25 +31,31 @@ def flag_movement(sightings: DataFrame, keys=("plate",), segment_hours: int = 1)
     return walk(sightings, keys, segment_hours)
 
 
-def change_trips_from_flags(flagged: DataFrame, keys=("plate",)) -> DataFrame:
+def change_trips_from_flags(flagged: DataFrame, keys=("plate",), origin_time: str = "first_seen") -> DataFrame:
     """Change trips from walked sightings: one per ``moved`` sighting, from
     the latest start before it.
 
+    A trip's from time is when the vehicle was first seen at the origin or,
+    with ``origin_time="last_seen"``, when it was last seen there; energy is
+    that of the first sighting either way.
     Carries ``to_source_file``, ``from_observed_at``/``to_observed_at`` and
     ``from_source_file`` for downstream reports; ``change_trips`` drops them.
     """
     o = "start_before"
+    left = {"first_seen": o, "last_seen": "seen_before"}[origin_time]
+    left_at = {"first_seen": F.col(f"{o}.observed_at"),
+               "last_seen": local_timestamp(f"{left}.retrieved_datestamp", f"{left}.retrieved_timestamp")}[origin_time]
     return flagged.filter(F.col("movement") == "moved").select(
         *keys,
         F.col(f"{o}.lat").alias("from_lat"), F.col(f"{o}.lon").alias("from_lon"),
-        F.col(f"{o}.retrieved_datestamp").alias("from_date"),
-        F.col(f"{o}.retrieved_timestamp").alias("from_time"),
+        F.col(f"{left}.retrieved_datestamp").alias("from_date"),
+        F.col(f"{left}.retrieved_timestamp").alias("from_time"),
         F.col(f"{o}.energyLevel").alias("from_energylevel"),
         F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"),
         F.col("retrieved_datestamp").alias("to_date"), F.col("retrieved_timestamp").alias("to_time"),
         F.col("energyLevel").alias("to_energylevel"),
         haversine_km(F.col(f"{o}.lat"), F.col(f"{o}.lon"), F.col("lat"), F.col("lon")).alias("distance_km"),
-        F.col(f"{o}.observed_at").alias("from_observed_at"),
+        left_at.alias("from_observed_at"),
         F.col("observed_at").alias("to_observed_at"),
         F.col(f"{o}.source_file").alias("from_source_file"),
         F.col("source_file").alias("to_source_file"),
@@ -60,10 +66,10 @@ CHANGE_TRIP_COLUMNS = ["plate", "from_lat", "from_lon", "from_date", "from_time"
                        "to_lat", "to_lon", "to_date", "to_time", "to_energylevel", "distance_km"]
 
 
-def change_trips(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
+def change_trips(sightings: DataFrame, segment_hours: int = 1, origin_time: str = "first_seen") -> DataFrame:
     """Trips by position change, with energy at both ends and distance."""
-    return change_trips_from_flags(flag_movement(sightings, segment_hours=segment_hours)) \
-        .select(*CHANGE_TRIP_COLUMNS)
+    flagged = flag_movement(sightings, segment_hours=segment_hours)
+    return change_trips_from_flags(flagged, origin_time=origin_time).select(*CHANGE_TRIP_COLUMNS)
 
 
 def state_from_flags(flagged: DataFrame, keys=("plate",)) -> DataFrame:

@@ -42,8 +42,9 @@ def _same_position(a: Column, b: Column) -> Column:
 def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 1,
          start_values=START_VALUES) -> DataFrame:
     """Add to every sighting: ``movement``, ``is_start``, ``start_before``
-    (the latest start strictly before it) and ``run_start`` (the start of
-    its run: itself when it is a start).  Both structs hold ``start_values``.
+    (the latest start strictly before it), ``run_start`` (the start of its
+    run: itself when it is a start) and ``seen_before`` (position and time
+    text of the sighting before it).  The start structs hold ``start_values``.
     """
     keys = list(keys)
     seg = SEGMENT_COL
@@ -54,7 +55,7 @@ def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 1,
     w = Window.partitionBy(*keys, seg).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    pos = F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
+    pos = F.struct("lat", "lon", "retrieved_datestamp", "retrieved_timestamp")
     vals = F.struct(*[F.col(c) for c in start_values])
 
     # Step 1: in-segment facts.  Exact repeats tie on the order; they are
@@ -84,7 +85,7 @@ def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 1,
     summary = (summary.withColumn("_seg_last_start", seg_last_start)
                .withColumn("_carry", F.last("_seg_last_start", ignorenulls=True).over(
                    across.rowsBetween(Window.unboundedPreceding, -1)))
-               .select(*keys, seg, "_has_prev", "_first_is_start", "_carry"))
+               .select(*keys, seg, "_has_prev", "_first_is_start", "_carry", "_prev_last_pos"))
 
     # Step 3: complete each row.  Every row's segment has a summary row; a
     # left join keeps the optimizer from adding a filter below the shuffle
@@ -98,6 +99,7 @@ def walk(sightings: DataFrame, keys=("plate",), segment_hours: int = 1,
         F.col("_start_before_in"), F.when(F.col("_first_is_start"), F.col("_first_vals")), F.col("_carry")))
     out = (j.withColumn("movement", movement).withColumn("is_start", is_start)
            .withColumn("start_before", start_before)
+           .withColumn("seen_before", F.when(first, F.col("_prev_last_pos")).otherwise(F.col("_prev_pos")))
            .withColumn("run_start", F.when(F.col("is_start"), F.col("_vals")).otherwise(F.col("start_before"))))
     return out.drop("_rn", "_n", "_prev_pos", "_internal_start", "_vals", "_start_before_in",
-                    "_first_vals", "_has_prev", "_first_is_start", "_carry")
+                    "_first_vals", "_has_prev", "_first_is_start", "_carry", "_prev_last_pos")

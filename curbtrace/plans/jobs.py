@@ -50,7 +50,7 @@ def trips_last_seen_job(raw: DataFrame, out_root: str, table_name: str = "trips_
                          sort_by=["plate", "time1", "lat1", "long1"])
 
 
-def trips_on_change_job(raw: DataFrame, out_root: str) -> DataFrame:
+def trips_on_change_job(raw: DataFrame, out_root: str, origin_time: str = "first_seen") -> DataFrame:
     """Snapshot rows to change trips and the final vehicle state (no prior state).
 
     The flagged sightings feed both outputs; they are written once so the
@@ -59,7 +59,7 @@ def trips_on_change_job(raw: DataFrame, out_root: str) -> DataFrame:
     write_quarantine(raw, os.path.join(out_root, "quarantine"))
     flagged = M.flag_movement(sightings(raw))
     flagged = _parquet(flagged, os.path.join(out_root, "_flagged"))
-    trips = M.change_trips_from_flags(flagged).select(*M.CHANGE_TRIP_COLUMNS)
+    trips = M.change_trips_from_flags(flagged, origin_time=origin_time).select(*M.CHANGE_TRIP_COLUMNS)
     trips_out = _parquet(trips, os.path.join(out_root, "trips"))
     write_state_version(M.state_from_flags(flagged), os.path.join(out_root, "state"))
     return trips_out
@@ -186,9 +186,8 @@ def ingest_feed_payloads_job(payloads: DataFrame, areas: DataFrame, out_root: st
     """
     FD.bad_payloads(payloads).write.mode("overwrite").parquet(os.path.join(out_root, "quarantine"))
     rows = FD.snapshot_rows(payloads, areas)
-    inbox = os.path.join(out_root, "inbox")
-    SN.snapshot_sink(rows, inbox)
-    return SN.read_snapshot_sink(payloads.sparkSession, inbox).select(*FD.INGEST_COLUMNS)
+    SN.snapshot_sink(rows, out_root)
+    return SN.read_snapshot_sink(payloads.sparkSession, out_root).select(*FD.INGEST_COLUMNS)
 
 
 def snapshot_export_job(table: DataFrame, path: str) -> DataFrame:

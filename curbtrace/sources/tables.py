@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,13 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is there; any other fault is raised."""
+    return if_present(lambda: spark.read.parquet(path))
+
+
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist; any other fault is raised."""
     try:
-        return spark.read.parquet(path)
+        return read()
     except AnalysisException as fault:
         if fault.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import instant_to_local, minute_key_text
 from ..sources import feed as FD
 from ..sources import snapshots as SN
-from .sinks import write_batch
+from .sinks import run_batches, write_batch
 
 
 def collect_batch(batch: DataFrame, batch_id: int, areas: DataFrame, out_root: str) -> None:
@@ -49,7 +49,7 @@ def collect_batch(batch: DataFrame, batch_id: int, areas: DataFrame, out_root: s
         stored = spark.read.parquet(pages_path).filter(cond)
         polls = stored.join(touched, on=["area_id", "poll_date", "poll_minute"], how="left_semi")
         rows = FD.snapshot_rows(polls.drop("poll_minute", "poll_date", "batch_id"), areas)
-        SN.snapshot_sink(rows, os.path.join(out_root, "inbox"))
+        SN.snapshot_sink(rows, out_root)
     touched.unpersist()
     batch.unpersist()
 
@@ -57,9 +57,5 @@ def collect_batch(batch: DataFrame, batch_id: int, areas: DataFrame, out_root: s
 def start_feed_stream(payload_stream: DataFrame, areas: DataFrame, out_root: str, checkpoint: str,
                       available_now: bool = True, processing_time: str = "5 minutes"):
     """Run the collector every ``processing_time`` or once over available input."""
-    writer = (payload_stream.writeStream
-              .foreachBatch(lambda df, bid: collect_batch(df, bid, areas, out_root))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time)
-    return writer.start()
+    return run_batches(payload_stream, lambda df, bid: collect_batch(df, bid, areas, out_root), checkpoint,
+                       available_now, processing_time)

@@ -7,11 +7,23 @@ instead of appending a second copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    from pyspark.sql import functions as F
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").format(fmt).save(path))
+
+
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool = True, processing_time: str = "5 minutes") -> StreamingQuery:
+    """Start a stream that gives each micro-batch to ``write``: once over the
+    available input, or every ``processing_time`` until stopped."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+    return writer.trigger(**trigger).start()

@@ -69,15 +69,14 @@ def test_stamp_local_time_follows_summer_time(spark):
 def test_ingest_writes_one_file_per_poll(spark, tmp_path):
     rows = J.ingest_feed_payloads_job(_payloads(spark), _areas(spark), str(tmp_path)).collect()
     by_id = {r.id: r for r in rows}
-    assert set(by_id) == {"a", "b", "c", "d", "e", "f", "g"}
-    # Both passes of 01:30 share one file name; the second pass replaced nothing
-    # here because both are in one write, so the file holds the union of polls.
+    # Both passes of 01:30 share one file name; the second replaces the first.
+    assert set(by_id) == {"g"}
     assert {r.source_file for r in rows} == {"inbox/area-001/fleet_2025_11_02_01_30.csv"}
-    # The poll instant is the fetch time of page 0 of the (area, local minute):
-    # both passes of the repeated hour share the minute, so the earliest page 0.
-    assert by_id["c"].retrieved_timestamp == "01:30:05"
-    assert by_id["g"].retrieved_timestamp == "01:30:05"
+    # The poll's instant is the fetch time of its page 0; its earlier pages were unreadable.
+    assert by_id["g"].retrieved_timestamp == "01:30:07"
+    first_pass = J.ingest_feed_payloads_job(_payloads(spark).where("payload_id < 8"), _areas(spark), str(tmp_path / "first"))
+    assert {(r.id, r.retrieved_timestamp) for r in first_pass.collect()} == {(x, "01:30:05") for x in "abcdef"}
     q = spark.read.parquet(str(tmp_path / "quarantine"))
     assert sorted(r.payload_id for r in q.collect()) == [4, 5, 6]
-    files = spark.read.text(str(tmp_path / "inbox")).filter(F.col("value").startswith("id,"))
+    files = spark.read.text(str(tmp_path / "inbox"), recursiveFileLookup=True).filter(F.col("value").startswith("id,"))
     assert files.count() == 1

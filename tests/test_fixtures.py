@@ -149,3 +149,11 @@ def test_area_change_trips_ignore_moves_between_areas(spark):
     assert M.change_trips(s).count() == 3
     got = area_change_trips(s).collect()
     assert [(r.area_code, r.from_lat, r.to_lat) for r in got] == [("area-001", 1.0, 5.0)]
+
+
+def test_trips_can_start_when_the_origin_was_last_seen(spark):
+    raw = frame(spark, track("P", ["A", "A", "A", "B", "C"], every=45))
+    first = M.change_trips(sightings(raw)).orderBy("to_time").collect()
+    last = M.change_trips(sightings(raw), origin_time="last_seen").orderBy("to_time").collect()
+    assert [r.from_time for r in first] == ["09:00:00", "11:15:00"]
+    assert [r.from_time for r in last] == ["10:30:00", "11:15:00"]

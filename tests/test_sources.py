@@ -34,23 +34,36 @@ def test_export_round_trip_is_exact(spark, tmp_path):
 
 def test_snapshot_sink_replaces_only_rewritten_files(spark, tmp_path):
     rows = [sighting("A", 1, 2, 0), sighting("B", 3, 4, 0, line=2), sighting("A", 1, 2, 5)]
-    root = str(tmp_path / "inbox")
+    root = str(tmp_path)
     SN.snapshot_sink(frame(spark, rows), root)
     SN.snapshot_sink(frame(spark, [dict(rows[1], plate="B2")]), root)
     got = sorted((r.source_file, r.plate) for r in SN.read_snapshot_sink(spark, root).collect())
     assert got == [("inbox/area-000/fleet_2024_11_10_09_00.csv", "B2"),
                    ("inbox/area-000/fleet_2024_11_10_09_05.csv", "A")]
+    assert all((tmp_path / name).is_file() for name, _ in got)
+    assert [p.name for p in tmp_path.iterdir()] == ["inbox"]
+    assert [r.position for r in SN.snapshot_manifest(spark, root).orderBy("position").collect()] == [1, 2]
+
+
+def test_landed_files_hold_the_rows_that_the_sink_got(spark, tmp_path):
+    rows = frame(spark, _odd_rows())
+    SN.snapshot_sink(rows, str(tmp_path))
+    # Each of these files holds one row, so its line number is 1.
+    kept = ["source_file", "id", "plate", "lat", "lon", "energyLevel", "retrieved_datestamp", "retrieved_timestamp"]
+    found = SN.landed_sightings(spark, str(tmp_path))
+    assert found.columns == CAR_SIGHTINGS.fieldNames()
+    assert_same_rows([tuple(r) for r in found.select(kept).collect()], [tuple(r) for r in rows.select(kept).collect()])
+    assert {r.line_no for r in found.collect()} == {1}
 
 
 def test_snapshot_scan_reads_headed_csvs_with_fixed_schema(spark, tmp_path):
     root = str(tmp_path / "snap")
     SN.snapshot_sink(frame(spark, _odd_rows()), root)
-    # The sink writes a null marker; read its files as a collector's plain CSV.
-    scanned = SN.snapshot_scan(spark, root, glob="*.csv")
+    scanned = SN.snapshot_scan(spark, root)
     assert scanned.count() == 4
     plates = {r.plate for r in scanned.collect()}
     assert "ab-2 " in plates
-    as_float = SN.snapshot_scan(spark, root, coord_type="float", glob="*.csv")
+    as_float = SN.snapshot_scan(spark, root, coord_type="float")
     assert dict(as_float.dtypes)["lat"] == "float"
 
 

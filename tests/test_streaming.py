@@ -6,7 +6,12 @@ import os
 
 import pytest
 
+from curbtrace.operators.movement import change_trips
+from curbtrace.operators.sightings import sightings
+from curbtrace.operators.stops import trips_last_seen
 from curbtrace.schemas import CAR_SIGHTINGS
+from curbtrace.sources import snapshots as SN
+from curbtrace.streaming import counts as CT
 from curbtrace.streaming import snapshots as SS
 from curbtrace.streaming import trips as TS
 
@@ -78,3 +83,25 @@ def test_stream_restarts_continue_from_checkpoint(spark, tmp_path):
     for plate, (origin, key) in state.items():
         assert (saved[plate].from_date, saved[plate].from_time) == (origin["date"], origin["time"])
         assert saved[plate].last_observed_at == key[0]
+
+
+def test_snapshot_files_reach_trips_and_the_archive(spark, tmp_path):
+    rows = [r for r in _rows() if r["plate"] in ("V1", "V2")]
+    root, out, archive = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "archive")
+    SN.snapshot_sink(frame(spark, rows), root)
+    for second, path in enumerate(sorted((tmp_path / "landed").glob("inbox/*/*.csv"))):
+        os.utime(path, (1_700_000_000 + second,) * 2)
+    landed = SN.landed_sightings(spark, root)
+    batch = change_trips(sightings(landed)).collect()
+    assert batch and trips_last_seen(sightings(landed)).count()
+    idle = SS.snapshot_file_source(spark, root, 100, archive, test_mode=True)
+    CT.start_daily_trips_stream(idle, out, f"{out}/ckpt").awaitTermination()
+    assert not os.path.exists(archive)
+    assert_same_rows([tuple(r) for r in TS.read_trips(spark, f"{out}/trips").collect()], [tuple(r) for r in batch])
+    assert sum(r.trips for r in CT.read_daily_trips(spark, out).collect()) == len(batch)
+    files = SS.snapshot_file_source(spark, root, 1, archive)
+    TS.start_trips_stream(files, f"{out}/again", f"{out}/ckpt2").awaitTermination()
+    consumed = SS.consumed_files(spark, root, archive, f"{out}/ckpt2").collect()
+    assert {r.source_file for r in consumed} == {r["source_file"] for r in rows}
+    assert sum(r.rows_consumed for r in consumed) == len(rows)
+    assert sum(os.path.exists(r.archive_path) for r in consumed) >= len(consumed) - 1
