@@ -1,7 +1,8 @@
 """Find secrets in documents and tell live-looking credentials from widely copied examples.
 
 Patterns give candidates; their hashes are then counted over the whole corpus by distinct repositories and owners.  A
-value that several owners show is a copied example, one that a single owner shows looks live.  Values assigned to a
+value that many owners show, each in a passage of its own, is a copied example; any other looks live.  Copies of one
+passage count once, so a copied document does not turn its credential into an example.  Values assigned to a
 secret's name somewhere are also found where they stand alone in other documents.  Everything runs as SQL expressions,
 and a value leaves its document only as a hash.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtrace.llm.frames import saved, table
+from curbtrace.llm.frames import components, saved, table
 
 #: Kinds in the order in which spans with the same start are listed: pattern, group that holds the value, least length of the value.
 ASSIGNED = """((?i)password|passwd|secret|token|api_?key)["']?\\x20*[:=]\\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -22,8 +23,12 @@ KINDS = {
 }
 #: A value standing alone; it counts as a secret only if it is assigned to a secret's name elsewhere.
 ALONE = "[A-Za-z0-9+/_.=-]{16,}"
-#: Owners from which on a value counts as a copied example.
-COPIED_OWNERS = 2
+#: Independent owners from which on a value counts as a copied example.
+COPIED_OWNERS = 5
+#: Characters on each side of a value that tell its passage, and words in a row that two copies of a passage share.
+AROUND, SHARED_WORDS = 240, 8
+#: Runs of words kept of each side: those with the smallest hashes, which copies with small changes mostly share.
+KEPT_RUNS = 4
 
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,hash:long>>"
 
@@ -48,11 +53,40 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
     return F.when(F.regexp_like(text, F.lit(pattern)), listed).otherwise(empty)
 
 
+def _passage(text: Column, span: Column) -> Column:
+    """Hashes of runs of words on both sides of a span; where both sides are short, one hash of all their words."""
+    first = F.greatest(span["start"] - AROUND, F.lit(0))
+    sides = [F.substring(text, first + 1, span["start"] - first), F.substring(text, span["end"] + 1, F.lit(AROUND))]
+    sides = [F.filter(F.split(side, "\\s+"), lambda word: word != "") for side in sides]
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - SHARED_WORDS + 1)
+        hashes = F.transform(starts, lambda k: F.xxhash64(F.slice(words, k, SHARED_WORDS)))
+        return F.when(F.size(words) >= SHARED_WORDS, F.slice(F.array_sort(hashes), 1, KEPT_RUNS)).otherwise(F.array().cast("array<long>"))
+
+    found = F.concat(*map(runs, sides))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(*sides)))
+
+
+def _independent_owners(shown: DataFrame) -> DataFrame:
+    """``shown`` (hash, owner, passage) as rows (hash, independent).
+
+    Places that share a run of words around the same value, directly or through others, are copies of one passage.
+    Each passage counts for one of its owners, and each owner once.
+    """
+    nodes = F.transform("passage", lambda run: F.xxhash64("hash", run))
+    shown = saved(shown.select("hash", "owner", nodes.alias("nodes")).distinct())
+    links = shown.select(F.col("nodes")[0].alias("a"), F.explode("nodes").alias("b"))
+    passages = shown.select("hash", "owner", F.col("nodes")[0].alias("node")).distinct().join(components(links), "node", "left")
+    first = passages.groupBy("hash", F.coalesce("component", "node").alias("passage")).agg(F.min("owner").alias("owner"))
+    return first.select("hash", "owner").distinct().groupBy("hash").agg(F.count("*").alias("independent"))
+
+
 def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source", repository_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
     """One row (id, own, spans) per document.
 
-    Each span has its code-point ``start`` and ``end``, its ``kind``, the numbers of distinct ``owners`` and
-    ``repositories`` that show the value, and ``live``: a single owner does.  ``kind`` is that of the pattern or
+    Each span has its code-point ``start`` and ``end``, its ``kind``, the number of ``owners`` that show the value
+    independently, that of all ``repositories`` with it, and ``live``: fewer than ``COPIED_OWNERS`` owners.  ``kind`` is that of the pattern or
     "alone" for an assigned value that is repeated by itself.  ``own`` is a fingerprint of the text, which with the
     id finds the document again.  A null text is empty; a null owner counts as one owner.
     """
@@ -63,13 +97,18 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     rows = rows.withColumns({kind: _spans(text, rank, kind, *found) for rank, (kind, found) in enumerate(KINDS.items())} | {"alone": alone})
     base = F.concat(*KINDS)
     apart = F.filter("alone", lambda a: ~F.exists("base", lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"])))
-    rows = rows.select("id", "own", "owner", "repository", base.alias("base"), "alone").withColumn("alone", apart)
-    rows = saved(rows.select("id", "own", "owner", "repository", F.concat("base", "alone").alias("spans")).withColumn("row", F.monotonically_increasing_id()))
+    rows = rows.select("id", "own", "owner", "repository", "text", base.alias("base"), "alone").withColumn("alone", apart)
+    spans = F.transform(F.concat("base", "alone"), lambda s: s.withField("passage", _passage(text, s)))
+    rows = saved(rows.select("id", "own", "owner", "repository", spans.alias("spans")).withColumn("row", F.monotonically_increasing_id()))
     each = rows.select("row", "owner", "repository", F.inline("spans"))
     # Counted in steps, each combined before its shuffle, so a value found everywhere is no hot key.
     seen = each.groupBy("hash", "owner", "repository").agg(F.max((F.col("kind") != "alone").cast("int")).alias("named"))
     seen = seen.groupBy("hash", "owner").agg(F.count("*").alias("repositories"), F.max("named").alias("named"))
     seen = seen.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.max("named").alias("named")).where("named = 1").drop("named")
+    seen = saved(seen)
+    # What one owner shows needs no comparison of passages.
+    several = each.join(seen.where("owners > 1").select("hash"), "hash").select("hash", "owner", "passage")
+    seen = seen.join(_independent_owners(several), "hash", "left").withColumn("owners", F.coalesce("independent", "owners")).drop("independent")
     span = F.struct("start", "rank", "kind", "end", "owners", "repositories", (F.col("owners") < COPIED_OWNERS).alias("live"))
     found = each.join(seen, "hash").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
     none = F.array().cast(found.schema["found"].dataType)

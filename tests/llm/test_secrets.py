@@ -43,6 +43,19 @@ def test_owners_tell_copied_from_live(spark):
     assert without_live_secrets(docs.union(docs)).count() == 2 * len(rows)
 
 
+def test_copies_of_a_passage_count_once(spark):
+    words = prose(7, 60).split()
+    passage = lambda k: " ".join([*words[:30], "token: Copied1234567890", *words[30 : 35 + k % 3], "changed", *words[36 + k % 3 :]])
+    rows = [(k, f"{prose(100 + k, 80)} {passage(k)} {prose(200 + k, 80)}", f"source{k}", "en") for k in range(8)]
+    rows += [(20 + k, "password = Whole1234567890", f"source{k}", "en") for k in range(8)]
+    rows += [(40 + k, f"{prose(300 + k, 40)} secret = Example1234567890 {prose(400 + k, 40)}", f"source{k}", "en") for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = {r.doc_id: [(s.owners, s.live) for s in r.spans] for r in secrets(docs).collect()}
+    assert all(got[k] == got[20 + k] == [(1, True)] and got[40 + k] == [(8, False)] for k in range(8))
+    masked = {r.doc_id: r.text for r in without_live_secrets(docs).collect()}
+    assert all("Copied" not in masked[k] and "Example" in masked[40 + k] for k in range(8))
+
+
 def test_runs_no_python(spark):
     plan = secrets(documents(spark, ["a"])).select(F.size("spans"))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
