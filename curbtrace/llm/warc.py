@@ -1,7 +1,8 @@
 """Write web captures as WARC archives and read them back as one row per capture.
 
 A capture is a transaction of three records: the response (or a revisit record, if an equal payload is already stored),
-the request and the metadata, which name the first through WARC-Concurrent-To.
+the request and the metadata, which name the first through WARC-Concurrent-To.  In archives of other writers the first can
+name the others instead.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ ARCHIVE_CAPTURES = 2000
 #: Repeated payloads, of some 60 bytes each, up to which their list is broadcast.
 BROADCAST_ROWS = 100_000
 
-_RECORD = "record_id string, kind string, target string, concurrent_to string, refers_to string, payload binary, payload_bytes long, payload_digest string, fields map<string,string>"
+_RECORD = "record_id string, kind string, target string, concurrent_to array<string>, refers_to string, payload binary, payload_bytes long, payload_digest string, fields map<string,string>"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -74,17 +75,19 @@ def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:
 
 
 def _parse(archive: bytes) -> Iterator[tuple]:
-    """Records of one archive, plain or gzipped; Content-Length alone decides where a block ends."""
+    """Fields, concurrent records and block of each record of one archive, plain or gzipped; Content-Length alone decides where a block ends."""
     if archive[:2] == b"\x1f\x8b":
         archive = gzip.decompress(archive)
     at = 0
     while (at := archive.find(b"WARC/", at)) >= 0:
         end = archive.index(b"\r\n\r\n", at)
         lines = archive[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        pairs = [(name.strip().lower(), value.strip()) for name, _, value in (line.partition(":") for line in lines)]
+        fields = dict(pairs)
         block = memoryview(archive)[end + 4 : end + 4 + int(fields["content-length"])]
         at = end + 4 + len(block)
-        yield fields, block
+        # The only field that can be repeated.
+        yield fields, [value for name, value in pairs if name == "warc-concurrent-to"], block
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +96,13 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         for archive in batch["content"]:
             out = []
-            for fields, block in _parse(archive.as_py()):
+            for fields, concurrent, block in _parse(archive.as_py()):
                 kind = fields.get("warc-type")
                 payload = bytes(block)
                 if fields.get("content-type", "").startswith("application/http"):
                     payload = payload.partition(b"\r\n\r\n")[2]
                 digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                out.append((fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-concurrent-to"), fields.get("warc-refers-to"), payload, len(payload), digest, list(fields.items())))
+                out.append((fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), concurrent, fields.get("warc-refers-to"), payload, len(payload), digest, list(fields.items())))
             yield dict(zip(("record_id", "kind", "target", "concurrent_to", "refers_to", "payload", "payload_bytes", "payload_digest", "fields"), map(list, zip(*out, strict=True)) if out else [[]] * 9, strict=True))
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("content")
@@ -109,17 +112,23 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def transactions(records: DataFrame, bodies: bool = True) -> DataFrame:
     """One nested row per capture: (record_id, target, response, request, metadata).
 
-    The request and metadata records join the response or revisit record that they name in WARC-Concurrent-To.
+    The request and metadata records join the response or revisit record that they name in WARC-Concurrent-To, or that
+    names them there.
     ``response`` has the record's kind, its payload's size and digest, for revisits the record referred to, and with
-    ``bodies`` the payload.  A capture without a request or metadata record has null there; records that name no
+    ``bodies`` the payload.  A capture without a request or metadata record has null there; records without a
     stored response are left out.
     """
     own = F.col("kind").isin("response", "revisit")
     only = lambda condition, value: F.first(F.when(condition, value), ignorenulls=True)
     note = F.struct(F.col("record_id"), F.col("payload").cast("string").alias("text"), F.col("fields"))
     response = F.struct("kind", "payload_bytes", "payload_digest", "refers_to", *(["payload"] if bodies else []))
+    named = records.where(own).select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("named_by"))
+    named = saved(named.groupBy("record_id").agg(F.collect_set("named_by").alias("named_by")))
+    # Most archives have no such names; with a short list of them, no payload needs to be shuffled.
+    records = records.join(F.broadcast(named) if named.count() <= BROADCAST_ROWS else named, "record_id", "left")
+    captures = F.array_distinct(F.concat("concurrent_to", F.coalesce("named_by", F.array().cast("array<string>"))))
     whole = records.where("kind in ('response', 'revisit', 'request', 'metadata')").select(
-        F.when(own, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture"), "kind", F.when(own, F.col("target")).alias("target"),
+        F.explode(F.when(own, F.array("record_id")).otherwise(captures)).alias("capture"), "kind", F.when(own, F.col("target")).alias("target"),
         F.when(own, response).alias("response"), F.when(~own, note).alias("note"))
     whole = whole.groupBy("capture").agg(F.first("target", ignorenulls=True).alias("target"), F.first("response", ignorenulls=True).alias("response"), *(only(F.col("kind") == k, F.col("note")).alias(k) for k in ("request", "metadata")))
     return whole.where("response is not null").withColumnRenamed("capture", "record_id")

@@ -37,6 +37,15 @@ def test_reads_gzipped_archives_and_lone_responses(spark, tmp_path):
     assert sorted(map(tuple, found)) == [("<a>", "hi", None), ("<b>", "hi", None)]
 
 
+def test_response_names_its_request_and_metadata(spark, tmp_path):
+    # A made-up archive whose response names the other records.
+    record = lambda kind, name, *to: "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *(f"WARC-Concurrent-To: <{x}>" for x in to), "Content-Length: 2", "", "hi", "", ""])
+    records = [record("request", "q1"), record("metadata", "m1"), record("response", "r1", "q1", "m1"), record("request", "q2", "r2"), record("response", "r2", "q2"), record("request", "q3")]
+    (tmp_path / "a.warc").write_text("".join(records), newline="")
+    found = transactions(read_records(spark, str(tmp_path))).select("record_id", "request.record_id", "metadata.record_id").collect()
+    assert sorted(map(tuple, found)) == [("<r1>", "<q1>", "<m1>"), ("<r2>", "<q2>", None)]
+
+
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     assert page_captures(spark, str(tmp_path)).count() == 0
