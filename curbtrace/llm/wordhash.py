@@ -62,16 +62,18 @@ class Alphabet:
     read_as: np.ndarray
 
 
-def _alphabet(separators: str) -> Alphabet:
+def _alphabet(separators: str, lower: bool = True) -> Alphabet:
     in_word = np.ones(256, bool)
     in_word[list(separators.encode())] = False
     read_as = np.arange(256, dtype=np.uint8)
-    read_as[65:91] += 32
+    read_as[65:91] += 32 * lower
     return Alphabet(in_word, read_as)
 
 
 #: Words are runs without white space, A-Z read as a-z.
 SPACED = _alphabet("\t\n\x0b\x0c\r ")
+#: Words are runs without white space, read as they are.
+EXACT = _alphabet("\t\n\x0b\x0c\r ", lower=False)
 #: Words are runs of ASCII letters, ASCII digits and all other non-ASCII characters, A-Z read as a-z.
 ALNUM = _alphabet("".join(map(chr, [*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])))
 
@@ -148,3 +150,20 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndar
         else:
             out.append(np.zeros(0, np.uint64))
     return out
+
+
+def joined_words(w: Words, keep: np.ndarray) -> pa.Array:
+    """Each text as those of its words that ``keep`` marks, joined by one space."""
+    place = np.flatnonzero(keep)
+    owner = np.searchsorted(w.bounds, place, side="right")
+    last = np.append(owner[1:] != owner[:-1], True)[: len(place)]
+    # The byte after a word that is not its text's last is white space; it becomes the one space.
+    starts, ends = w.starts[place], w.ends[place] + ~last
+    edges = np.zeros(len(w.data) + 2, np.int8)
+    edges[starts] += 1
+    np.subtract.at(edges, ends, 1)
+    taken = np.cumsum(edges[:-2], dtype=np.int8).astype(bool) if len(w.data) else np.zeros(0, bool)
+    data = w.data.copy()
+    data[w.ends[place[~last]]] = 32
+    sizes = np.concatenate([[0], np.cumsum(taken)])[w.offsets]
+    return pa.Array.from_buffers(pa.large_string(), len(w.offsets) - 1, [None, pa.py_buffer(sizes.astype(np.int64).tobytes()), pa.py_buffer(data[taken].tobytes())])
