@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import labels as L
 from ..functions.geo import cell_center, grid_cell
 from ..functions.paths import area_code
+from ..functions.timeparse import ntz_micros
 from .movement import CHANGE_TRIP_COLUMNS
 
 JITTER_KM = 0.01
@@ -26,6 +27,18 @@ def vehicle_daily_usage(trips: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(drop > 0, drop)), F.lit(0)).cast("bigint").alias("energy_used"))
 
 
+def trip_durations(trips: DataFrame) -> DataFrame:
+    """How long and how fast each trip was, from the last sighting at the old position to the first at the new one.
+
+    ``trips`` are extended change trips with ``origin_time="last_seen"``.
+    """
+    minutes = (ntz_micros("to_observed_at") - ntz_micros("from_observed_at")) / F.lit(60000000.0)
+    return (trips.withColumn("minutes", minutes)
+            .select("plate", "from_lat", "from_lon", "to_lat", "to_lon", F.col("from_observed_at").alias("left_at"),
+                    F.col("to_observed_at").alias("arrived_at"), "minutes", "distance_km",
+                    F.when(F.col("minutes") != 0, F.col("distance_km") / (F.col("minutes") / 60)).alias("km_per_hour")))
+
+
 def hourly_departures(trips: DataFrame) -> DataFrame:
     """Departures by ISO weekday and hour, with the mean per matching date."""
     t = trips.select(L.iso_weekday("time1").alias("weekday"), F.hour("time1").alias("hour"),

@@ -86,3 +86,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6) ->
 def cell_flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of cells over origin-destination trip counts."""
     return pagerank(flow_edges(trips), damping=damping)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of undirected edges (a, b): rows (node, component).
+
+    A component is named by its smallest node.  Every step hangs each node's
+    larger neighbours on its smallest neighbour, then its smaller ones, until
+    only stars are left.  The number of steps grows with the logarithm of the
+    longest chain, and each is checkpointed to the shared folder.
+    """
+    checkpoint_root(edges.sparkSession)
+    stars = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        hub = both.groupBy("a").agg(F.min("b").alias("hub"))
+        up = both.filter("b > a").join(hub, on="a").select(F.col("b").alias("a"), F.least("a", "hub").alias("b")).distinct()
+        hub = up.groupBy("a").agg(F.min("b").alias("hub"))
+        down = up.join(hub, on="a").filter("b <> hub").select(F.col("b").alias("a"), F.col("hub").alias("b"))
+        stars = hub.select("a", F.col("hub").alias("b")).unionByName(down).distinct().checkpoint()
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == before:
+            break
+        before = now
+    hubs = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(hubs)

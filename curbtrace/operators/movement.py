@@ -31,22 +31,23 @@ def flag_movement(sightings: DataFrame, keys=("plate",), segment_hours: int = 1)
     return walk(sightings, keys, segment_hours)
 
 
-def change_trips_from_flags(flagged: DataFrame, keys=("plate",), origin_time: str = "first_seen") -> DataFrame:
-    """Change trips from walked sightings: one per ``moved`` sighting, from
-    the latest start before it.
+def starts_from_flags(flagged: DataFrame, keys=("plate",), origin_time: str = "first_seen") -> DataFrame:
+    """The sightings at which vehicles were first seen at a position, with the trip that took them there.
+
+    These few rows hold all trips (``movement`` is moved) and the current
+    position of each vehicle (its last row), so jobs that need both keep them
+    and walk the sightings once.
 
     A trip's from time is when the vehicle was first seen at the origin or,
     with ``origin_time="last_seen"``, when it was last seen there; energy is
     that of the first sighting either way.
-    Carries ``to_source_file``, ``from_observed_at``/``to_observed_at`` and
-    ``from_source_file`` for downstream reports; ``change_trips`` drops them.
     """
     o = "start_before"
     left = {"first_seen": o, "last_seen": "seen_before"}[origin_time]
     left_at = {"first_seen": F.col(f"{o}.observed_at"),
                "last_seen": local_timestamp(f"{left}.retrieved_datestamp", f"{left}.retrieved_timestamp")}[origin_time]
-    return flagged.filter(F.col("movement") == "moved").select(
-        *keys,
+    return flagged.filter(F.col("is_start")).select(
+        *keys, "movement",
         F.col(f"{o}.lat").alias("from_lat"), F.col(f"{o}.lon").alias("from_lon"),
         F.col(f"{left}.retrieved_datestamp").alias("from_date"),
         F.col(f"{left}.retrieved_timestamp").alias("from_time"),
@@ -59,9 +60,35 @@ def change_trips_from_flags(flagged: DataFrame, keys=("plate",), origin_time: st
         F.col("observed_at").alias("to_observed_at"),
         F.col(f"{o}.source_file").alias("from_source_file"),
         F.col("source_file").alias("to_source_file"),
+        F.col("line_no").alias("to_line_no"),
     )
 
 
+def trips_from_starts(starts: DataFrame) -> DataFrame:
+    """The trips among ``starts_from_flags``: one per ``moved`` sighting, from the latest start before it.
+
+    Carries ``to_source_file``, ``from_observed_at``/``to_observed_at`` and
+    ``from_source_file`` for downstream reports; ``change_trips`` drops them.
+    """
+    return starts.filter(F.col("movement") == "moved").drop("movement", "to_line_no")
+
+
+def change_trips_from_flags(flagged: DataFrame, keys=("plate",), origin_time: str = "first_seen") -> DataFrame:
+    """Change trips from walked sightings (see ``trips_from_starts``)."""
+    return trips_from_starts(starts_from_flags(flagged, keys, origin_time))
+
+
+def state_from_starts(starts: DataFrame, last_seen: DataFrame) -> DataFrame:
+    """Per plate, the first sighting at its current position and ``last_observed_at`` from ``last_seen``."""
+    origin = F.struct("to_lat", "to_lon", "to_energylevel", "to_date", "to_time")
+    order = F.struct("to_observed_at", "to_source_file", "to_line_no")
+    now = starts.groupBy("plate").agg(F.max_by(origin, order).alias("o"))
+    return now.join(last_seen, on="plate", how="left").select(
+        "plate", F.col("o.to_lat").alias("from_lat"), F.col("o.to_lon").alias("from_lon"),
+        F.col("o.to_energylevel").alias("from_energylevel"), F.col("o.to_date").alias("from_date"),
+        F.col("o.to_time").alias("from_time"), "last_observed_at")
+
+
 CHANGE_TRIP_COLUMNS = ["plate", "from_lat", "from_lon", "from_date", "from_time", "from_energylevel",
                        "to_lat", "to_lon", "to_date", "to_time", "to_energylevel", "distance_km"]
 
@@ -190,28 +217,17 @@ def seeded_sightings(sightings: DataFrame, state: DataFrame) -> DataFrame:
     return kept.unionByName(seeds)
 
 
-def incremental_step(sightings: DataFrame, state: DataFrame, segment_hours: int = 1):
-    """Continue trip detection from saved state.
+def incremental_starts(sightings: DataFrame, state: DataFrame, segment_hours: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Continue the walk from saved state.
 
-    Returns ``(trips, new_state)``: change trips of the new sightings (the
-    first one compared with the saved origin), and the upserted state with
-    one row per plate in the old state or the new sightings.
+    Returns the starts (see ``starts_from_flags``; the first sighting of a
+    plate is compared with its saved origin) and the latest new sighting time
+    per plate, null for plates that were not seen again.
     """
-    flagged = flag_movement(seeded_sightings(sightings, state), segment_hours=segment_hours)
-    trips = change_trips_from_flags(flagged).select(*CHANGE_TRIP_COLUMNS)
-    real = F.when(~F.col("_seed"), F.col("observed_at"))
-    origin = F.struct(F.col("lat"), F.col("lon"), F.col("energyLevel"),
-                      F.col("retrieved_datestamp"), F.col("retrieved_timestamp"))
-    order = F.when(F.col("is_start"), F.struct(*[F.col(c) for c in SIGHTING_ORDER]))
-    advanced = flagged.groupBy("plate").agg(
-        F.max_by(origin, order).alias("_o"), F.max(real).alias("last_observed_at"),
-        F.max(F.col("_seed").cast("int")).alias("_had_state"))
-    new_state = advanced.select(
-        "plate", F.col("_o.lat").alias("from_lat"), F.col("_o.lon").alias("from_lon"),
-        F.col("_o.energyLevel").alias("from_energylevel"),
-        F.col("_o.retrieved_datestamp").alias("from_date"),
-        F.col("_o.retrieved_timestamp").alias("from_time"), "last_observed_at")
-    return trips, new_state
+    seeded = seeded_sightings(sightings, state)
+    starts = starts_from_flags(flag_movement(seeded, segment_hours=segment_hours))
+    last_seen = seeded.groupBy("plate").agg(F.max(F.when(~F.col("_seed"), F.col("observed_at"))).alias("last_observed_at"))
+    return starts, last_seen
 
 
 def merge_state(old_state: DataFrame, advanced_state: DataFrame) -> DataFrame:

@@ -20,12 +20,17 @@ from ..operators import layout as LY
 from ..operators import movement as M
 from ..operators import sightings as S
 from ..operators import stops as ST
+from ..operators.compare import one_sided_rows
+from ..operators.forecast import demand_forecast as demand
 from ..operators.graph import cell_flow_rank as _cell_flow_rank
+from ..operators.spots import parking_spots as spots
+from ..operators.supply import cell_stockouts as stockouts
 from ..schemas import CAR_SIGHTINGS
 from ..session import apply_recommended_conf, scratch_dir
 from ..sources import feed as FD
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
+from ..sources.compaction import compact_snapshots as compact
 from ..sources.tables import read_table
 from . import jobs as J
 
@@ -199,6 +204,17 @@ def energy_per_km_fit(spark, root):
     return AN.energy_per_km_fit(_change_ext(spark, root))
 
 
+def trip_durations(spark, root):
+    """Duration and speed of every change trip."""
+    flagged = M.flag_movement(_sightings(spark, root))
+    return AN.trip_durations(M.change_trips_from_flags(flagged, origin_time="last_seen"))
+
+
+def demand_forecast(spark, root):
+    """Hourly departures per area for the last full week, predicted from earlier weeks."""
+    return demand(_sightings(spark, root))
+
+
 def vehicle_daily_usage(spark, root):
     """Trips, distance and energy per plate and day."""
     return AN.vehicle_daily_usage(_change_ext(spark, root))
@@ -440,6 +456,16 @@ def plate_id_conflicts(spark, root):
     return FL.plate_id_conflicts(_raw(spark, root))
 
 
+def parking_spots(spark, root):
+    """The physical parking spot of every position."""
+    return spots(_sightings(spark, root))
+
+
+def cell_stockouts(spark, root):
+    """Periods in which a grid cell had no vehicle."""
+    return stockouts(_raw(spark, root))
+
+
 def fleet_availability_per_poll(spark, root):
     """Available vehicles and mean energy per poll."""
     return FL.fleet_availability_per_poll(_sightings(spark, root))
@@ -487,3 +513,24 @@ def ingest_feed_payloads(spark, root):
     """Job: payloads to one snapshot file per area and poll minute."""
     return J.ingest_feed_payloads_job(_payloads(spark, root), _areas(spark, root),
                                       scratch_dir(spark, "ingest"))
+
+
+def feed_to_trips_job(spark, root):
+    """Job: feed pages to snapshot files, trips and vehicle state; files archived."""
+    state = read_table(spark, root, "car_status")
+    return J.feed_to_trips_job(_payloads(spark, root), _areas(spark, root), state, scratch_dir(spark, "feed-to-trips"))
+
+
+def feed_snapshot_audit(spark, root):
+    """Vehicle readings that only the archived feed or only the snapshot files hold."""
+    archive, areas = read_table(spark, root, "feed_archive"), _areas(spark, root)
+    landed = _raw(spark, root).join(FD.polled_files(archive, areas), on="source_file", how="left_semi")
+    columns = ["source_file", "id", "plate", "lat", "lon", "energyLevel"]
+    rows = [df.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in ("lat", "lon")})
+            for df in (FD.snapshot_rows(archive, areas), landed)]
+    return one_sided_rows(*rows, columns, ("feed", "landed"))
+
+
+def compact_snapshots(spark, root):
+    """Job: all snapshot rows in one table by area and day."""
+    return compact(_raw(spark, root), scratch_dir(spark, "compacted"))

@@ -12,9 +12,18 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str | None:
-    """The reference SQL of query ``name``, or None if it has none."""
-    res = resources.files(__package__).joinpath("sql", f"{name}.sql")
-    return res.read_text() if res.is_file() else None
+    """The reference SQL of query ``name``, or None if it has none.
+
+    Expressions that many queries share are in ``sql/shared``; a query names them in braces.
+    """
+    folder = resources.files(__package__).joinpath("sql")
+    res = folder.joinpath(f"{name}.sql")
+    if not res.is_file():
+        return None
+    text = res.read_text()
+    for shared in folder.joinpath("shared").iterdir():
+        text = text.replace("{" + shared.name.removesuffix(".sql") + "}", shared.read_text())
+    return text
 
 
 def queries_with_sql() -> list[str]:

@@ -1,51 +1,7 @@
 -- charging_sessions: reference result in DuckDB SQL over the fleet tables.
-WITH valid AS (
-  SELECT source_file, file_landed_at, line_no, id, plate,
-         CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
-         CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
-         energyLevel, retrieved_datestamp, retrieved_timestamp,
-         CASE WHEN (regexp_full_match(retrieved_datestamp, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
-                    OR regexp_full_match(retrieved_datestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
-                   AND regexp_full_match(retrieved_timestamp, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
-                   AND substr(retrieved_timestamp, 1, 2) <= '23'
-                   AND substr(retrieved_timestamp, 4, 2) <= '59'
-                   AND substr(retrieved_timestamp, 7, 2) <= '59'
-              THEN TRY_CAST(replace(retrieved_datestamp, '/', '-') || ' ' || retrieved_timestamp AS TIMESTAMP)
-         END AS observed_at
-  FROM car_sightings
-),
+WITH {timed_rows},
 sightings AS (SELECT * FROM valid WHERE observed_at IS NOT NULL),
-lagged AS (
-  SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon, row_number() OVER w AS rn
-  FROM sightings
-  WINDOW w AS (PARTITION BY plate ORDER BY observed_at NULLS FIRST, source_file, line_no)
-),
-flagged AS (
-  SELECT *, CASE WHEN rn = 1 THEN 'new'
-                 WHEN lat = plat AND lon = plon THEN 'parked'
-                 ELSE 'moved' END AS movement
-  FROM lagged
-),
-starts AS (
-  SELECT *, lag(lat) OVER s AS o_lat, lag(lon) OVER s AS o_lon,
-            lag(retrieved_datestamp) OVER s AS o_date, lag(retrieved_timestamp) OVER s AS o_time,
-            lag(energyLevel) OVER s AS o_energy, lag(observed_at) OVER s AS o_observed_at,
-            lag(source_file) OVER s AS o_source_file
-  FROM flagged WHERE movement <> 'parked'
-  WINDOW s AS (PARTITION BY plate ORDER BY observed_at NULLS FIRST, source_file, line_no)
-),
-change AS (
-  SELECT plate, o_lat AS from_lat, o_lon AS from_lon, o_date AS from_date, o_time AS from_time,
-         o_energy AS from_energylevel, lat AS to_lat, lon AS to_lon,
-         retrieved_datestamp AS to_date, retrieved_timestamp AS to_time, energyLevel AS to_energylevel,
-         2 * 6371.0 * atan2(sqrt(ha), sqrt(1 - ha)) AS distance_km,
-         o_observed_at AS from_observed_at, observed_at AS to_observed_at, source_file AS to_source_file
-  FROM (
-    SELECT *, CASE WHEN h > 1 THEN 1.0 ELSE h END AS ha FROM (
-      SELECT *, pow(sin((radians(lat) - radians(o_lat)) / 2), 2)
-                + cos(radians(o_lat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(o_lon)) / 2), 2) AS h
-      FROM starts WHERE movement = 'moved'))
-),
+{change_trips},
 runs AS (
   SELECT *, sum(CASE WHEN movement <> 'parked' THEN 1 ELSE 0 END) OVER (
               PARTITION BY plate ORDER BY observed_at NULLS FIRST, source_file, line_no,

@@ -23,7 +23,7 @@ def test_query_matches_reference_sql(spark, tables_dir, name):
 CORE_ODD = ["parse_observed_at", "quarantine_bad_sightings", "trips_on_change",
             "vehicle_state", "stop_dwell_times", "charging_sessions", "sighting_quality_report",
             "trips_incremental", "state_merge", "last_known_positions", "flag_movement", "daily_fleet_size", "fleet_availability_per_poll",
-            "late_files", "missed_polls", "plate_id_conflicts", "trips_on_change_by_area"]
+            "late_files", "missed_polls", "plate_id_conflicts", "trips_on_change_by_area", "trip_durations", "cell_stockouts"]
 
 
 @pytest.mark.parametrize("name", CORE_ODD)
