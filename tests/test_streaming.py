@@ -3,6 +3,7 @@ groupings and restarts, with late, repeated, null and malformed rows."""
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -85,6 +86,51 @@ def test_stream_restarts_continue_from_checkpoint(spark, tmp_path):
         assert saved[plate].last_observed_at == key[0]
 
 
+def test_one_busy_plate_over_many_hours(spark, tmp_path):
+    """Most rows share one plate, many are late, and each batch covers several hours of landing times."""
+    rng = random.Random(4)
+    rows = []
+    for k in range(400):
+        late = dt.timedelta(minutes=rng.choice([0, 0, 0, 7, 90, 400]))
+        place = (rng.randrange(3), rng.choice([1, 1, 1, None]))
+        rows.append(sighting(rng.choice(["PENDING", "PENDING", "V7"]), *place, k * 3, line=rng.randrange(1, 4), landed=BASE_LANDED + dt.timedelta(minutes=k * 3) + late))
+    _land(spark, rows, str(tmp_path / "landing"), 3)
+    _run(spark, str(tmp_path / "landing"), str(tmp_path / "trips"), str(tmp_path / "ckpt"), 1)
+    expected, state = stream_trips(rows)
+    assert_same_rows([tuple(r) for r in TS.read_trips(spark, str(tmp_path / "trips")).collect()], expected)
+    assert {r.plate: r.last_observed_at for r in TS.read_state(spark, str(tmp_path / "ckpt")).collect()} == {p: key[0] for p, (_, key) in state.items()}
+
+
+def test_repeated_batch_replaces_its_trips(spark, tmp_path, monkeypatch):
+    """A batch that fails after its trips are written is handled again, from the state before it."""
+    rows = _rows()
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "trips", "ckpt"))
+    _land(spark, rows, landing, 4)
+    write = TS.write_batch
+
+    def fails_once(df, path, batch_id):
+        write(df, path, batch_id)
+        if batch_id == 2:
+            raise OSError("made-up storage fault")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TS, "write_batch", fails_once)
+        with pytest.raises(Exception, match="made-up storage fault"):
+            _run(spark, landing, out, ckpt, 1)
+    _run(spark, landing, out, ckpt, 1)
+    assert_same_rows([tuple(r) for r in TS.read_trips(spark, out).collect()], stream_trips(rows)[0])
+
+
+def test_snapshot_consumer_takes_one_file_per_batch(spark, tmp_path):
+    rows = [r for r in _rows() if r["plate"] in ("V1", "V2")]
+    SN.snapshot_sink(frame(spark, rows), str(tmp_path / "landed"))
+    source = SS.snapshot_file_source(spark, str(tmp_path / "landed"))
+    SS.start_snapshot_stream(source, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    consumed = spark.read.parquet(str(tmp_path / "out" / "consumed")).groupBy("batch_id").count().collect()
+    assert len(consumed) == len({r["source_file"] for r in rows}) and all(r["count"] == 1 for r in consumed)
+    assert SS.read_consumed_sightings(spark, str(tmp_path / "out")).count() == len(rows)
+
+
 def test_snapshot_files_reach_trips_and_the_archive(spark, tmp_path):
     rows = [r for r in _rows() if r["plate"] in ("V1", "V2")]
     root, out, archive = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "archive")
