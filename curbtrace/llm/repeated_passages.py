@@ -184,8 +184,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ).withColumn("own", F.xxhash64("text").bitwiseAND(F.lit((1 << 31) - 1)))
     key = ["place", "own"]
     marks = saved(_by_text(_sorted_pass(map_arrow(docs.select(*key, "text"), _runs_of, _ROW))))
-    texts = docs.select(*key, "text").join(marks.where(F.exists("n", lambda n: n > 0)), key).dropDuplicates(key)
-    single = _by_text(_sorted_pass(map_arrow(texts.select(*key, "text", "start", "n"), _windows_of, _ROW)))
+    # With the same columns as below, the texts are shuffled once for both joins.
+    texts = docs.join(marks.where(F.exists("n", lambda n: n > 0)), key).dropDuplicates(key)
+    single = _by_text(_sorted_pass(map_arrow(texts.select("id", *key, "text", "start", "n"), _windows_of, _ROW)))
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         lasting = [(batch[s].to_pylist(), batch[n].to_pylist()) for s, n in (("start", "n"), ("start1", "n1"))]
