@@ -118,7 +118,10 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 def without_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mask: str = "<secret>", **columns) -> DataFrame:
     """The documents with live-looking secrets replaced by ``mask``; all columns, and all other text, stay as they are."""
     found = secrets(docs, id_column, text_column, **columns).withColumn("spans", F.filter("spans", lambda s: s["live"])).where(F.size("spans") > 0)
-    found = found.select(F.col(id_column).alias("_id"), F.col("own").alias("_own"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_own"])
+    # Longer than any column of the documents, so these names are free.
+    free = max(docs.columns, key=len)
+    key, own, spans = (f"{free}_{c}" for c in ("id", "own", "spans"))
+    found = found.select(F.col(id_column).alias(key), F.col("own").alias(own), F.col("spans").alias(spans)).dropDuplicates([key, own])
     text = F.col(text_column)
 
     def step(done: Column, span: Column) -> Column:
@@ -127,9 +130,9 @@ def without_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column
         return F.struct(F.when(new, F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    cut = F.aggregate("_spans", start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    joined = docs.join(found, F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_own")), "left")
-    return joined.withColumn(text_column, F.when(F.col("_spans").isNotNull(), cut).otherwise(text)).select(docs.columns)
+    cut = F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    joined = docs.join(found, F.col(id_column).eqNullSafe(F.col(key)) & (F.xxhash64(text_column) == F.col(own)), "left")
+    return joined.withColumn(text_column, F.when(F.col(spans).isNotNull(), cut).otherwise(text)).select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

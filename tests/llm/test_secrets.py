@@ -56,6 +56,12 @@ def test_copies_of_a_passage_count_once(spark):
     assert all("Copied" not in masked[k] and "Example" in masked[40 + k] for k in range(8))
 
 
+def test_masking_keeps_columns_of_any_name(spark):
+    """The secret is made up for the test."""
+    docs = spark.createDataFrame([(1, "token: Live1234567890abcd", "s", "en", "a", 2, "c")], "doc_id long, text string, source string, lang string, _id string, _own int, _spans string")
+    assert list(map(tuple, without_live_secrets(docs).collect())) == [(1, "<secret>", "s", "en", "a", 2, "c")]
+
+
 def test_runs_no_python(spark):
     plan = secrets(documents(spark, ["a"])).select(F.size("spans"))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
