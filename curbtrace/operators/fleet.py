@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import area_code, file_minute
-from ..functions.timeparse import local_to_instant
+from ..functions.timeparse import local_to_instant, ntz_micros
 from .sightings import SIGHTING_ORDER, rejection_reason
 
 COLLECTOR_ZONE = "America/Los_Angeles"
@@ -82,7 +82,7 @@ def missed_polls(raw: DataFrame, every_minutes: int = POLL_MINUTES) -> DataFrame
              .filter(F.col("poll_minute").isNotNull()).distinct())
     w = Window.partitionBy("area_code").orderBy("poll_minute")
     nxt = polls.withColumn("gap_end", F.lead("poll_minute").over(w))
-    minutes = F.timestamp_diff("MINUTE", F.col("poll_minute"), F.col("gap_end"))
+    minutes = F.floor((ntz_micros("gap_end") - ntz_micros("poll_minute")) / 60_000_000)
     return (nxt.filter(F.col("gap_end").isNotNull() & (minutes > every_minutes))
             .select("area_code", F.col("poll_minute").alias("gap_start"), "gap_end",
                     (F.floor(minutes / F.lit(every_minutes)) - 1).cast("bigint").alias("missing")))
