@@ -30,6 +30,11 @@ AROUND, SHARED_WORDS = 240, 8
 #: Runs of words kept of each side: those with the smallest hashes, which copies with small changes mostly share.
 KEPT_RUNS = 4
 
+#: Texts are searched in blocks of about so many characters, so the work grows with the text and not with the square of its matches.
+BLOCK = 4000
+#: A block ends after a character that no match holds, or after a space between two words, which no match spans.
+_BLOCKS = rf"(?s).{{{BLOCK},}}?(?:[^A-Za-z0-9+/_.=\x20:\"'-]|[A-Za-z0-9+/_.-]\x20(?=[A-Za-z0-9+/_.-]))|.+"
+
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,hash:long>>"
 
 
@@ -53,6 +58,21 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
     return F.when(F.regexp_like(text, F.lit(pattern)), listed).otherwise(empty)
 
 
+def _blocks(text: Column) -> Column:
+    """The blocks of a text in order, each with its ``number``, its place ``at``, and the characters ``before`` and ``after``; one at least."""
+    parts = F.regexp_extract_all(text, F.lit(_BLOCKS), F.lit(0))
+    parts = F.when(F.length(text) > BLOCK, parts).otherwise(F.array(text))
+
+    def described(parts: Column) -> Column:
+        ends = F.aggregate(parts, F.array(F.lit(0)), lambda ends, part: F.array_append(ends, F.element_at(ends, -1) + F.length(part)))
+        beside = lambda k: F.coalesce(F.get(parts, k), F.lit(""))
+        return F.transform(F.arrays_zip(parts.alias("text"), F.slice(ends, 1, F.size(parts)).alias("at")), lambda part, k: F.struct(
+            k.alias("number"), part["at"].alias("at"), F.substring(beside(k - 1), -AROUND, AROUND).alias("before"), part["text"].alias("text"), F.substring(beside(k + 1), 1, AROUND).alias("after")))
+
+    # Inside a lambda the parts are a variable, found once.
+    return F.flatten(F.transform(F.array(parts), described))
+
+
 def _passage(text: Column, span: Column) -> Column:
     """Hashes of runs of words on both sides of a span; where both sides are short, one hash of all their words."""
     first = F.greatest(span["start"] - AROUND, F.lit(0))
@@ -82,25 +102,23 @@ def _independent_owners(shown: DataFrame) -> DataFrame:
     return first.select("hash", "owner").distinct().groupBy("hash").agg(F.count("*").alias("independent"))
 
 
-def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source", repository_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """One row (id, own, spans) per document.
-
-    Each span has its code-point ``start`` and ``end``, its ``kind``, the number of ``owners`` that show the value
-    independently, that of all ``repositories`` with it, and ``live``: fewer than ``COPIED_OWNERS`` owners.  ``kind`` is that of the pattern or
-    "alone" for an assigned value that is repeated by itself.  ``own`` is a fingerprint of the text, which with the
-    id finds the document again.  A null text is empty; a null owner counts as one owner.
-    """
+def _found(docs: DataFrame, id_column: str, text_column: str, owner_column: str, repository_columns: tuple[str, ...]) -> DataFrame:
+    """One row (id, own, blocks) per document; ``blocks`` maps the number of a block to its spans, in order."""
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("own"), name(owner_column).alias("owner"), F.xxhash64(*map(name, repository_columns)).alias("repository"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).select("row", "id", "own", "owner", "repository", F.inline(_blocks(F.col("text"))))
     text = F.col("text")
     alone = F.filter(_spans(text, len(KINDS), "alone", ALONE, 0, 16), lambda s: F.regexp_like(F.substring(text, s["start"] + 1, s["end"] - s["start"]), F.lit("[0-9]")))
     rows = rows.withColumns({kind: _spans(text, rank, kind, *found) for rank, (kind, found) in enumerate(KINDS.items())} | {"alone": alone})
     base = F.concat(*KINDS)
     apart = F.filter("alone", lambda a: ~F.exists("base", lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"])))
-    rows = rows.select("id", "own", "owner", "repository", "text", base.alias("base"), "alone").withColumn("alone", apart)
-    spans = F.transform(F.concat("base", "alone"), lambda s: s.withField("passage", _passage(text, s)))
-    rows = saved(rows.select("id", "own", "owner", "repository", spans.alias("spans")).withColumn("row", F.monotonically_increasing_id()))
-    each = rows.select("row", "owner", "repository", F.inline("spans"))
+    rows = rows.withColumn("base", base).withColumn("alone", apart)
+    # Passages reach into the blocks beside; then places count from the start of the document.
+    around, shift = F.concat("before", "text", "after"), F.length("before")
+    moved = lambda s, by: s.withField("start", s["start"] + by).withField("end", s["end"] + by)
+    spans = F.transform(F.concat("base", "alone"), lambda s: moved(s, F.col("at")).withField("passage", _passage(around, moved(s, shift))))
+    rows = saved(rows.select("row", "id", "own", "owner", "repository", "number", spans.alias("spans")))
+    each = rows.select("row", "number", "owner", "repository", F.inline("spans"))
     # Counted in steps, each combined before its shuffle, so a value found everywhere is no hot key.
     seen = each.groupBy("hash", "owner", "repository").agg(F.max((F.col("kind") != "alone").cast("int")).alias("named"))
     seen = seen.groupBy("hash", "owner").agg(F.count("*").alias("repositories"), F.max("named").alias("named"))
@@ -110,29 +128,50 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     several = each.join(seen.where("owners > 1").select("hash"), "hash").select("hash", "owner", "passage")
     seen = seen.join(_independent_owners(several), "hash", "left").withColumn("owners", F.coalesce("independent", "owners")).drop("independent")
     span = F.struct("start", "rank", "kind", "end", "owners", "repositories", (F.col("owners") < COPIED_OWNERS).alias("live"))
-    found = each.join(seen, "hash").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
-    none = F.array().cast(found.schema["found"].dataType)
-    return rows.select("row", "id", "own").join(found, "row", "left").select(F.col("id").alias(id_column), "own", F.coalesce("found", none).alias("spans"))
+    found = each.join(seen, "hash").groupBy("row", "number").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    found = found.groupBy("row").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("number", "spans")))).alias("blocks"))
+    return rows.where("number = 0").select("row", "id", "own").join(found, "row", "left").drop("row")
 
 
-def without_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mask: str = "<secret>", **columns) -> DataFrame:
+def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source", repository_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
+    """One row (id, own, spans) per document.
+
+    Each span has its code-point ``start`` and ``end``, its ``kind``, the number of ``owners`` that show the value
+    independently, that of all ``repositories`` with it, and ``live``: fewer than ``COPIED_OWNERS`` owners.  ``kind`` is that of the pattern or
+    "alone" for an assigned value that is repeated by itself.  ``own`` is a fingerprint of the text, which with the
+    id finds the document again.  A null text is empty; a null owner counts as one owner.
+    """
+    found = _found(docs, id_column, text_column, owner_column, repository_columns)
+    spans = F.flatten(F.map_values("blocks"))
+    none = F.array().cast(found.select(spans.alias("spans")).schema["spans"].dataType)
+    return found.select(F.col("id").alias(id_column), "own", F.coalesce(spans, none).alias("spans"))
+
+
+def without_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mask: str = "<secret>", owner_column: str = "source", repository_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
     """The documents with live-looking secrets replaced by ``mask``; all columns, and all other text, stay as they are."""
-    found = secrets(docs, id_column, text_column, **columns).withColumn("spans", F.filter("spans", lambda s: s["live"])).where(F.size("spans") > 0)
+    found = _found(docs, id_column, text_column, owner_column, repository_columns)
+    found = found.withColumn("blocks", F.transform_values("blocks", lambda _, spans: F.filter(spans, lambda s: s["live"])))
+    found = found.where(F.exists(F.map_values("blocks"), lambda spans: F.size(spans) > 0))
     # Longer than any column of the documents, so these names are free.
     free = max(docs.columns, key=len)
-    key, own, spans = (f"{free}_{c}" for c in ("id", "own", "spans"))
-    found = found.select(F.col(id_column).alias(key), F.col("own").alias(own), F.col("spans").alias(spans)).dropDuplicates([key, own])
-    text = F.col(text_column)
+    key, own, blocks = (f"{free}_{c}" for c in ("id", "own", "blocks"))
+    found = found.select(F.col("id").alias(key), F.col("own").alias(own), F.col("blocks").alias(blocks)).dropDuplicates([key, own])
+
+    def masked(block: Column) -> Column:
+        text, at = block["text"], block["at"]
+
+        def step(done: Column, span: Column) -> Column:
+            kept = F.substring(text, done["at"] - at + 1, span["start"] - done["at"])
+            new = F.concat(done["text"], kept, F.lit(mask))
+            return F.struct(F.when(span["start"] >= done["at"], new).otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.when(new, F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+        start = F.struct(F.lit("").alias("text"), at.alias("at"))
+        rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] - at + 1, F.length(text)))
+        return F.coalesce(F.aggregate(F.col(blocks)[block["number"]], start, step, rest), text)
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    cut = F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
     joined = docs.join(found, F.col(id_column).eqNullSafe(F.col(key)) & (F.xxhash64(text_column) == F.col(own)), "left")
-    return joined.withColumn(text_column, F.when(F.col(spans).isNotNull(), cut).otherwise(text)).select(docs.columns)
+    cut = F.array_join(F.transform(_blocks(F.col(text_column)), masked), "")
+    return joined.withColumn(text_column, F.when(F.col(blocks).isNotNull(), cut).otherwise(F.col(text_column))).select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

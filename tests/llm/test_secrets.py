@@ -62,6 +62,19 @@ def test_masking_keeps_columns_of_any_name(spark):
     assert list(map(tuple, without_live_secrets(docs).collect())) == [(1, "<secret>", "s", "en", "a", 2, "c")]
 
 
+def test_long_texts_with_many_matches(spark):
+    """Texts of many blocks, some without a place to cut; all secrets are made up for the test."""
+    sums = [hashlib.md5(str(k).encode()).hexdigest() for k in range(3000)]
+    texts = ["\n".join(f"{v}  file{k}é🙂" for k, v in enumerate(sums)), " ".join(f"token  =  '{v}" for v in sums[:500]), "g".join(sums[:300]), "x" * 3990 + " password : " + sums[0] + " " + "y " * 3000 + KEY]
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.spans for r in secrets(docs).collect()}
+    for k, text in enumerate(texts):
+        assert [(s.kind, s.start, s.end) for s in got[k] if s.kind != "alone"] == expected(text)
+    masked = {r.doc_id: r.text for r in without_live_secrets(docs).collect()}
+    assert masked[0] == "\n".join(f"<secret>  file{k}é🙂" for k in range(3000))
+    assert masked[3] == "x" * 3990 + " <secret> " + "y " * 3000 + "<secret>"
+
+
 def test_runs_no_python(spark):
     plan = secrets(documents(spark, ["a"])).select(F.size("spans"))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
