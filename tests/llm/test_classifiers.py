@@ -21,6 +21,24 @@ def test_quality_on_held_out_documents(spark):
     assert np.mean([(found[k].score >= 0.7) == good[k] for k in unseen]) > 0.97
 
 
+def test_quality_of_scripts_without_labels(spark):
+    """Ordinary sentences in scripts that no labelled document has, and the same with made-up signs and repetitions."""
+    sentences = [
+        "The government announced new measures for small businesses yesterday. The programme starts in January and reaches a thousand companies.",
+        "Правительство объявило о новых мерах поддержки малого бизнеса. Программа начнёт действовать с января и затронет тысячу предприятий.",
+        "Η κυβέρνηση ανακοίνωσε χθες νέα μέτρα για τις μικρές επιχειρήσεις. Το πρόγραμμα θα ξεκινήσει τον Ιανουάριο σε όλη τη χώρα.",
+        "政府昨天宣布了支持小企业的新措施。部长表示，该计划将于一月开始实施，涉及全国一千多家企业。",
+        "सरकार ने कल छोटे व्यवसायों की सहायता के लिए नए उपायों की घोषणा की। यह कार्यक्रम जनवरी में शुरू होगा।",
+    ]
+    spoilt = ["!! ".join(s.split() * 3) + "!!" for s in sentences[:3]]
+    good = [k % 5 > 0 for k in range(900)]
+    texts = [f"{prose(k, 30).capitalize()}. {prose(k + 1000, 20).capitalize()}." if g else "!! ".join((prose(k, 30) if k % 2 else prose(k, 30).upper()).split()) for k, g in enumerate(good)]
+    labels = spark.createDataFrame([(k, int(g)) for k, g in enumerate(good)], "doc_id long, quality int")
+    found = {r.doc_id: r.score for r in scored(documents(spark, texts + sentences + spoilt), labels).collect()}
+    assert all(found[900 + k] >= 0.7 for k in range(1, 5)), found
+    assert all(found[905 + k] < 0.7 for k in range(3))
+
+
 def test_quality_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert all(r.score > 0.99 for r in scored(documents(spark, ODD), none).collect())
