@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from .graph import connected_components
+from .sequence import SEGMENT_COL, previous_row, time_segment
+from .sightings import SIGHTING_ORDER
 
 SPOT_KM = 0.01
 # The diagonal of a cube is just below the spot distance.
@@ -59,3 +61,29 @@ def parking_spots(sightings: DataFrame) -> DataFrame:
     spots = placed.groupBy("spot").agg(F.min(F.struct("lat", "lon")).alias("first"), F.count(F.lit(1)).alias("positions"))
     return placed.join(spots, on="spot").select("lat", "lon", F.col("first.lat").alias("spot_lat"),
                                                 F.col("first.lon").alias("spot_lon"), "positions")
+
+
+def clean_trips(sightings: DataFrame) -> DataFrame:
+    """Trips between parking spots, one per pair of consecutive sightings of a vehicle in different spots.
+
+    Vehicles are told apart by ``id``, so shared or misspelt plates make no
+    trips; nor do moves within a spot or sightings without coordinates.  Energy
+    outside 0 to 100 is null.  Only sightings whose position changed are joined
+    with their spots, so long stays cost nothing there.
+    """
+    placed = sightings.filter("lat is not null and lon is not null")
+    spots = parking_spots(placed).select("lat", "lon", F.struct("spot_lat", "spot_lon").alias("spot"))
+    seen = placed.select("id", "plate", "lat", "lon", "energyLevel", *SIGHTING_ORDER).withColumn(SEGMENT_COL, time_segment("observed_at", 1))
+    moved = (previous_row(seen, ["id"], SIGHTING_ORDER, ["lat", "lon", "energyLevel", "observed_at"])
+             .filter((F.col("_prev.lat") != F.col("lat")) | (F.col("_prev.lon") != F.col("lon")))
+             .select("id", "plate", F.col("_prev.lat").alias("lat1"), F.col("_prev.lon").alias("lon1"), "lat", "lon",
+                     F.col("_prev.observed_at").alias("left_at"), F.col("observed_at").alias("arrived_at"),
+                     F.col("_prev.energyLevel").alias("energy1"), F.col("energyLevel").alias("energy2")))
+    origins = spots.select(F.col("lat").alias("lat1"), F.col("lon").alias("lon1"), F.col("spot").alias("origin"))
+    trips = moved.join(origins, on=["lat1", "lon1"]).join(spots, on=["lat", "lon"]).filter("origin <> spot")
+    energy = lambda c: F.when(F.col(c).between(0, 100), F.col(c)).cast("int")
+    return trips.select(
+        "id", "plate", F.col("origin.spot_lat").alias("from_lat"), F.col("origin.spot_lon").alias("from_lon"),
+        F.col("spot.spot_lat").alias("to_lat"), F.col("spot.spot_lon").alias("to_lon"), "left_at", "arrived_at",
+        energy("energy1").alias("from_energylevel"), energy("energy2").alias("to_energylevel"),
+        haversine_km("origin.spot_lat", "origin.spot_lon", "spot.spot_lat", "spot.spot_lon").alias("distance_km"))

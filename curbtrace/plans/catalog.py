@@ -23,6 +23,8 @@ from ..operators import stops as ST
 from ..operators.compare import one_sided_rows
 from ..operators.forecast import demand_forecast as demand
 from ..operators.graph import cell_flow_rank as _cell_flow_rank
+from ..operators.publish import map_tiles, public_release
+from ..operators.spots import clean_trips as trips_between_spots
 from ..operators.spots import parking_spots as spots
 from ..operators.supply import cell_stockouts as stockouts
 from ..schemas import CAR_SIGHTINGS
@@ -461,6 +463,21 @@ def parking_spots(spark, root):
     return spots(_sightings(spark, root))
 
 
+def clean_trips(spark, root):
+    """Trips between parking spots, saved as a table."""
+    return SK.save_table(trips_between_spots(_sightings(spark, root)), "clean_trips", scratch_dir(spark, "clean-trips"))
+
+
+def public_trip_release(spark, root):
+    """Flows shared by five vehicles or more, written as CSV for anyone to use."""
+    return SK.save_csv(public_release(A.bin_time(_trips_ls(spark, root))), f"{scratch_dir(spark, 'release')}/flows")
+
+
+def trip_map_tiles(spark, root):
+    """Trip origins per map tile at every zoom level, written as CSV."""
+    return SK.save_csv(map_tiles(A.bin_time(_trips_ls(spark, root))), f"{scratch_dir(spark, 'tiles')}/tiles")
+
+
 def cell_stockouts(spark, root):
     """Periods in which a grid cell had no vehicle."""
     return stockouts(_raw(spark, root))

@@ -37,6 +37,13 @@ def write_layer(df: DataFrame, path: str, time_format: str = LAYER_TIME_FORMAT)
     _layer_writer(df.coalesce(1), time_format).csv(path)
 
 
+def save_csv(df: DataFrame, path: str) -> DataFrame:
+    """Save ``df`` as headed CSV files, written by all tasks, and return them read back with its types."""
+    _layer_writer(df, LAYER_TIME_FORMAT).csv(path)
+    return (df.sparkSession.read.schema(df.schema).option("header", "true")
+            .option("timestampNTZFormat", LAYER_TIME_FORMAT).csv(path))
+
+
 def layers_sink(layers: Mapping[str, DataFrame], root: str,
                 formats: Mapping[str, str] | None = None) -> dict[str, str]:
     """Write each named layer under ``root/<name>``; returns the paths.
