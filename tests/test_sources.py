@@ -45,6 +45,14 @@ def test_snapshot_sink_replaces_only_rewritten_files(spark, tmp_path):
     assert [r.position for r in SN.snapshot_manifest(spark, root).orderBy("position").collect()] == [1, 2]
 
 
+def test_new_folders_are_published_as_a_whole(spark, tmp_path, monkeypatch):
+    """A first write of many files doesn't rename them one by one."""
+    monkeypatch.setattr(SN, "_rename_all", lambda *moves: pytest.fail("renamed file by file"))
+    SN.snapshot_sink(frame(spark, [sighting("A", 1, 2, 5 * k) for k in range(30)]), str(tmp_path))
+    assert len(list(tmp_path.glob("inbox/area-000/fleet_*.csv"))) == 30
+    assert SN.read_snapshot_sink(spark, str(tmp_path)).count() == 30
+
+
 def test_landed_files_hold_the_rows_that_the_sink_got(spark, tmp_path):
     rows = frame(spark, _odd_rows())
     SN.snapshot_sink(rows, str(tmp_path))
