@@ -101,6 +101,16 @@ def test_one_busy_plate_over_many_hours(spark, tmp_path):
     assert {r.plate: r.last_observed_at for r in TS.read_state(spark, str(tmp_path / "ckpt")).collect()} == {p: key[0] for p, (_, key) in state.items()}
 
 
+def test_many_plates_share_a_step(spark, tmp_path):
+    """The steps of a batch, each with one saved record, don't grow with the number of plates."""
+    rows = [sighting(f"V{v}", v, k, 5 * k, line=v + 1) for v in range(900) for k in range(3)]
+    _land(spark, rows, str(tmp_path / "landing"), 2)
+    _run(spark, str(tmp_path / "landing"), str(tmp_path / "trips"), str(tmp_path / "ckpt"), 1)
+    assert_same_rows([tuple(r) for r in TS.read_trips(spark, str(tmp_path / "trips")).collect()], stream_trips(rows)[0])
+    assert TS.read_state(spark, str(tmp_path / "ckpt")).count() == 900
+    assert spark.read.format("statestore").load(str(tmp_path / "ckpt")).count() <= 512
+
+
 def test_repeated_batch_replaces_its_trips(spark, tmp_path, monkeypatch):
     """A batch that fails after its trips are written is handled again, from the state before it."""
     rows = _rows()
