@@ -6,7 +6,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from curbtrace.functions.timeparse import local_to_instant
 from curbtrace.operators.movement import change_trips
 from curbtrace.operators.sightings import sightings
 from curbtrace.operators.stops import trips_last_seen
@@ -111,6 +113,14 @@ def test_many_plates_share_a_step(spark, tmp_path):
     assert spark.read.format("statestore").load(str(tmp_path / "ckpt")).count() <= 512
 
 
+def test_window_times_look_up_their_zone_once(spark):
+    """A repeated and an ordinary autumn hour; no conversion that parses zone names for every row."""
+    times = spark.createDataFrame([(dt.datetime(2025, 11, 2, 1, 30),), (dt.datetime(2025, 11, 1, 1, 30),)], "t timestamp_ntz")
+    found = times.select(F.unix_seconds(local_to_instant("t", "America/Los_Angeles", "later")).alias("s"))
+    assert [r.s for r in found.collect()] == [1762075800, 1761985800]
+    assert "convert_timezone" not in found._jdf.queryExecution().toString()
+
+
 def test_repeated_batch_replaces_its_trips(spark, tmp_path, monkeypatch):
     """A batch that fails after its trips are written is handled again, from the state before it."""
     rows = _rows()
