@@ -36,7 +36,7 @@ def start_daily_trips_stream(raw_stream: DataFrame, out_root: str, checkpoint: s
         write_batch(daily_trip_counts(trips), f"{out_root}/daily_trips", batch_id)
         trips.unpersist()
 
-    return run_batches(trips_stream(raw_stream), write, checkpoint, available_now, processing_time)
+    return run_batches(trips_stream(raw_stream), write, checkpoint, available_now, processing_time, stateful=True)
 
 
 def read_daily_trips(spark: SparkSession, out_root: str) -> DataFrame:
@@ -69,4 +69,4 @@ def start_availability_stream(raw_stream: DataFrame, out_path: str, checkpoint:
                               available_now: bool = True, processing_time: str = "5 minutes"):
     """Append each availability window to ``out_path`` once it is closed."""
     return run_batches(availability_windows(raw_stream), lambda df, bid: write_batch(df, out_path, bid), checkpoint,
-                       available_now, processing_time)
+                       available_now, processing_time, stateful=True)

@@ -171,3 +171,15 @@ def test_snapshot_files_reach_trips_and_the_archive(spark, tmp_path):
     assert {r.source_file for r in consumed} == {r["source_file"] for r in rows}
     assert sum(r.rows_consumed for r in consumed) == len(rows)
     assert sum(os.path.exists(r.archive_path) for r in consumed) >= len(consumed) - 1
+
+
+def test_stateful_stream_keeps_few_state_partitions(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _land(spark, _rows(), str(tmp_path / "in"), 1)
+        _run(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"), 1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(tmp_path / "ckpt" / "state" / "0") if d.isdigit()]) == 16
