@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,10 @@ def test_layers_and_table_sinks(spark, tmp_path):
     saved = SK.save_table(layer, "layer_table", str(tmp_path / "t"))
     saved = SK.save_table(layer, "layer_table", str(tmp_path / "t"))
     assert saved.count() == 1 and dict(saved.dtypes)["average_time"] == "timestamp_ntz"
+
+
+def test_lines_of_a_file_are_joined_across_batches():
+    rows = [("a", "1\n"), ("a", "é\n"), ("b", "2\n"), ("b", "3\n")]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["source_file", "line"])
+    texts = [(name, text.to_pybytes().decode()) for name, text in SN._file_texts([batch.slice(0, 1), batch.slice(1)])]
+    assert texts == [("a", "1\n"), ("a", "é\n"), ("b", "2\n3\n")]
