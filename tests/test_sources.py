@@ -119,6 +119,13 @@ def test_layers_and_table_sinks(spark, tmp_path):
     assert saved.count() == 1 and dict(saved.dtypes)["average_time"] == "timestamp_ntz"
 
 
+def test_export_splits_large_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SN, "EXPORT_FILE_ROWS", 10)
+    rows = frame(spark, [sighting("A", 1, 2, 5 * k) for k in range(30)]).coalesce(1)
+    assert SN.export_csv(rows, str(tmp_path / "export")) == 30
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 3
+
+
 def test_lines_of_a_file_are_joined_across_batches():
     rows = [("a", "1\n"), ("a", "é\n"), ("b", "2\n"), ("b", "3\n")]
     batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["source_file", "line"])
