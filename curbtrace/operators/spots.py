@@ -23,6 +23,9 @@ from .sightings import SIGHTING_ORDER
 SPOT_KM = 0.01
 # The diagonal of a cube is just below the spot distance.
 CUBE_KM = SPOT_KM / 1.75
+# Positions closer than a spot lie at most so many cubes apart along each axis.
+REACH = 2
+BLOCK = 8
 # Cubes along the earth's diameter, and some to spare; its third power, halved, fits a bigint.
 _CUBES = 2 * math.ceil(EARTH_RADIUS_KM / CUBE_KM) + 8
 
@@ -31,10 +34,21 @@ def _cube(x, y, z):
     return (x * _CUBES + y + _CUBES // 2) * _CUBES + z + _CUBES // 2
 
 
-def _later_neighbours() -> list[tuple[int, int, int]]:
-    """Steps to the cubes within reach, one of each opposite pair."""
-    reach = range(-2, 3)
-    return [(i, j, k) for i in reach for j in reach for k in reach if (i, j, k) > (0, 0, 0)]
+def _neighbours(cubes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of cubes at most ``REACH`` steps apart along each axis, each pair once.
+
+    Cubes meet in blocks ``BLOCK`` cubes wide.  One side of a pair goes to all
+    blocks within its reach, which is one for most cubes and eight at most.
+    """
+    block = lambda c, step=0: F.floor((F.col(c) + step) / BLOCK)
+    home = cubes.select(F.col("cube").alias("b"), *(F.col(c).alias(f"{c}_b") for c in "xyz"), *(block(c).alias(f"block_{c}") for c in "xyz"))
+    guests = cubes
+    for c in "xyz":
+        guests = guests.withColumn(f"block_{c}", F.explode(F.array_distinct(F.array(block(c, -REACH), block(c, REACH)))))
+    return (guests.join(home, on=[f"block_{c}" for c in "xyz"])
+            .filter(F.col("cube") < F.col("b"))
+            .filter(" and ".join(f"abs({c} - {c}_b) <= {REACH}" for c in "xyz"))
+            .select(F.col("cube").alias("a"), "b"))
 
 
 def parking_spots(sightings: DataFrame) -> DataFrame:
@@ -50,8 +64,7 @@ def parking_spots(sightings: DataFrame) -> DataFrame:
                  .select("lat", "lon", *(F.floor(v * (EARTH_RADIUS_KM / CUBE_KM)).alias(c) for c, v in along.items()))
                  .withColumn("cube", _cube(F.col("x"), F.col("y"), F.col("z"))))
     cubes = positions.select("x", "y", "z", "cube").distinct()
-    steps = F.array(*(_cube(F.col("x") + i, F.col("y") + j, F.col("z") + k) for i, j, k in _later_neighbours()))
-    near = cubes.select(F.col("cube").alias("a"), F.explode(steps).alias("b")).join(cubes.select(F.col("cube").alias("b")), on="b")
+    near = _neighbours(cubes)
     left = positions.select(F.col("cube").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
     right = positions.select(F.col("cube").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
     links = (near.join(left, on="a").join(right, on="b")
