@@ -71,10 +71,14 @@ def compact_snapshots(raw: DataFrame, root: str) -> DataFrame:
                        F.to_date(file_minute("source_file")).alias("file_date"))
     log = _log(spark, root)
     known = _held(spark, root, "files", "source_file string", log).select("source_file").distinct()
-    fresh = named.join(known, on="source_file", how="left_anti").dropDuplicates(["source_file", "line_no"])
+    # The first load has nothing to compare with.
+    new = named if log.isEmpty() else named.join(known, on="source_file", how="left_anti")
+    # Files are written by day, so that each day gets one file, or a few if it is large.  Copies
+    # share their day, so with the day among its keys their removal needs no shuffle of its own.
+    fresh = (new.repartition(*DAY)
+             .dropDuplicates([*DAY, "source_file", "line_no"]))
     version = uuid.uuid4().hex
-    # Files are written by day, so that each day gets one file, or a few if it is large.
-    (fresh.repartition(*DAY).write.option("maxRecordsPerFile", 5_000_000).partitionBy(*DAY).parquet(f"{root}/rows/version={version}"))
+    (fresh.write.option("maxRecordsPerFile", 5_000_000).partitionBy(*DAY).parquet(f"{root}/rows/version={version}"))
     added = spark.read.schema(f"{_ROWS}, {_KEYS.partition(', ')[2]}").parquet(f"{root}/rows/version={version}")
     days = added.select(*DAY).distinct().withColumn("version", F.lit(version))
     if days.isEmpty():
