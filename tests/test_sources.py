@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbtrace.plans import jobs as J
 from curbtrace.schemas import CAR_SIGHTINGS
+from curbtrace.session import apply_recommended_conf
 from curbtrace.sources import sinks as SK
 from curbtrace.sources import snapshots as SN
 
@@ -131,3 +132,14 @@ def test_lines_of_a_file_are_joined_across_batches():
     batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["source_file", "line"])
     texts = [(name, text.to_pybytes().decode()) for name, text in SN._file_texts([batch.slice(0, 1), batch.slice(1)])]
     assert texts == [("a", "1\n"), ("a", "é\n"), ("b", "2\n3\n")]
+
+
+def test_tables_are_read_in_small_splits(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size, expected in (("128m", str(16 << 20)), ("4m", "4m")):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            apply_recommended_conf(spark)
+            assert spark.conf.get("spark.sql.files.maxPartitionBytes") == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
