@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import labels as L
 from . import layout as LY
 from .annotate import DEFAULT_EXCLUDED_DAYS, daily_summary, exclude_days, mean_time
+from .movement import CHANGE_TRIP_COLUMNS, position_starts, trips_from_starts
 from .sightings import with_area
 from .stops import last_seen, pair_stops
 
@@ -20,16 +21,14 @@ def area_trips(sightings: DataFrame) -> DataFrame:
     return pair_stops(stops, keys=AREA_TRIP_KEYS)
 
 
-def area_change_trips(sightings: DataFrame, segment_hours: int = 1) -> DataFrame:
+def area_change_trips(sightings: DataFrame, segment_hours: int = 6) -> DataFrame:
     """Change trips detected per (area, plate).
 
     Each area's sightings of a vehicle are walked on their own, so a vehicle
     that is relocated between service areas yields no trip across areas.
     """
-    from .movement import CHANGE_TRIP_COLUMNS, change_trips_from_flags
-    from .walk import walk
-    walked = walk(with_area(sightings), keys=AREA_TRIP_KEYS, segment_hours=segment_hours)
-    return change_trips_from_flags(walked, keys=AREA_TRIP_KEYS).select("area_code", *CHANGE_TRIP_COLUMNS)
+    found = position_starts(with_area(sightings), AREA_TRIP_KEYS, segment_hours=segment_hours)
+    return trips_from_starts(found).select("area_code", *CHANGE_TRIP_COLUMNS)
 
 
 def daily_summary_by_area(sightings: DataFrame, areas: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import pytest
 
+from curbtrace.operators.sightings import sightings
+from curbtrace.operators.walk import starts, walk
 from curbtrace.plans import catalog
+from curbtrace.sources.tables import read_table
 
 
 def _plan(df):
@@ -47,3 +50,20 @@ def test_segmented_walk_shuffles_its_input_once(spark, tables_dir, name):
     plan = getattr(catalog, name)(spark, tables_dir)._jdf.queryExecution().sparkPlan()
     exchanges = _repartition_exchanges(plan)
     assert len(exchanges) == 2 and exchanges[0].sameResult(exchanges[1])
+
+
+@pytest.mark.parametrize("name", ["trips_on_change", "trips_on_change_by_area", "trip_durations"])
+def test_starts_are_found_once_and_shuffled_for_both_readers(spark, tables_dir, name):
+    # The few starts are shuffled again; without that shuffle each reader would sort all sightings.
+    assert _plan(getattr(catalog, name)(spark, tables_dir)).count("REPARTITION_BY_COL") == 2
+
+
+@pytest.mark.parametrize("keys", [["plate"], ["id", "plate"]])
+@pytest.mark.parametrize("hours", [1, 6])
+def test_starts_equal_those_of_the_full_walk(spark, tables_dir, keys, hours):
+    seen = sightings(read_table(spark, tables_dir, "car_sightings"))
+    names = [*keys, "lat", "lon", "observed_at", "source_file", "line_no", "movement", "start_before",
+             "seen_before.retrieved_datestamp", "seen_before.retrieved_timestamp"]
+    few = starts(seen, keys, hours, seen_before=True).select(*names)
+    walked = walk(seen, keys).filter("is_start").select(*names)
+    assert few.exceptAll(walked).isEmpty() and walked.exceptAll(few).isEmpty()
