@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import area_code
 from ..functions.timeparse import ntz_from_micros, ntz_hours
-from .movement import change_trips_from_flags, flag_movement
+from .movement import position_starts, trips_from_starts
 
 WEEK = 7 * 24
 # Weights of the weekday average that the last known week chooses from.
@@ -47,7 +47,7 @@ def demand_forecast(sightings: DataFrame) -> DataFrame:
         return seen.select("area_code", F.col("observed_at").alias("hour"), F.lit(0).cast("bigint").alias("departures"), F.lit(0.0).alias("predicted")).limit(0)
     begin = latest - WEEK
     areas = seen.groupBy("area_code").agg(F.min(ntz_hours("observed_at")).alias("first_hour"))
-    trips = change_trips_from_flags(flag_movement(sightings), origin_time="last_seen")
+    trips = trips_from_starts(position_starts(sightings, origin_time="last_seen"))
     counts = (trips.select(area_code("to_source_file").alias("area_code"), ntz_hours("from_observed_at").alias("hour_no"),
                            (ntz_hours("to_observed_at") < begin).alias("known"))
               .groupBy("area_code", "hour_no").agg(F.count(F.lit(1)).alias("departures"), F.count_if("known").alias("known")))
