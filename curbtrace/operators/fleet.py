@@ -130,9 +130,12 @@ def plate_id_conflicts(raw: DataFrame) -> DataFrame:
 def fleet_availability_per_poll(sightings: DataFrame) -> DataFrame:
     """Per snapshot file: available vehicles and their mean valid energy.
 
-    Each id counts once, with the energy of its first line in the file.
+    Each id counts once, with the energy of its first line in the file.  Few
+    ids repeat in a file, so rows are brought together by file at once: to
+    combine them before the shuffle would only fill memory and spill.
     """
-    per_id = sightings.groupBy("source_file", "id").agg(
+    rows = sightings.select("source_file", "id", "line_no", "energyLevel", "observed_at").repartition("source_file")
+    per_id = rows.groupBy("source_file", "id").agg(
         F.min_by("energyLevel", "line_no").alias("_energy"),
         F.min("observed_at").alias("_t"))
     e = F.col("_energy")

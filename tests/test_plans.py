@@ -67,3 +67,8 @@ def test_starts_equal_those_of_the_full_walk(spark, tables_dir, keys, hours):
     few = starts(seen, keys, hours, seen_before=True).select(*names)
     walked = walk(seen, keys).filter("is_start").select(*names)
     assert few.exceptAll(walked).isEmpty() and walked.exceptAll(few).isEmpty()
+
+
+def test_availability_shuffles_rows_once_by_file(spark, tables_dir):
+    plan = _plan(catalog.fleet_availability_per_poll(spark, tables_dir))
+    assert plan.count("Exchange") == 1
