@@ -50,16 +50,17 @@ def sighting_quality_report(raw: DataFrame, zone: str = COLLECTOR_ZONE,
 
     Repeats are counted against the (source_file, line_no) key, under which
     equal rows are copies.  Rows are first reduced per file (small), then per
-    area and date.
+    area and date.  Bitmaps hold the lines of a file, so tasks reduce their
+    rows before the shuffle.
     """
-    reason = rejection_reason()
-    per_line = raw.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first(reason).alias("_reason"),
-        F.min("file_landed_at").alias("_landed"))
-    per_file = per_line.groupBy("source_file").agg(
-        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("_distinct"),
-        *[F.sum(F.when(F.col("_reason") == r, F.col("_copies")).otherwise(0)).alias(r)
-          for r in ("bad_time", "missing_position", "energy_range", "plate_format")],
+    reasons = ("bad_time", "missing_position", "energy_range", "plate_format")
+    parts = raw.withColumn("_reason", rejection_reason()).groupBy("source_file", F.bitmap_bucket_number("line_no").alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("_lines"),
+        *[F.count_if(F.col("_reason") == r).alias(r) for r in reasons], F.min("file_landed_at").alias("_landed"))
+    # Rows without a line number count as one line.
+    lines = F.when(F.col("_bucket").isNull(), 1).otherwise(F.bitmap_count("_lines"))
+    per_file = parts.groupBy("source_file").agg(
+        F.sum("rows").alias("rows"), F.sum(lines).alias("_distinct"), *[F.sum(r).alias(r) for r in reasons],
         F.min("_landed").alias("landed_at"))
     minute = file_minute("source_file")
     delay = F.unix_micros("landed_at") - F.unix_micros(local_to_instant(minute, zone,

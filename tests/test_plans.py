@@ -72,3 +72,8 @@ def test_starts_equal_those_of_the_full_walk(spark, tables_dir, keys, hours):
 def test_availability_shuffles_rows_once_by_file(spark, tables_dir):
     plan = _plan(catalog.fleet_availability_per_poll(spark, tables_dir))
     assert plan.count("Exchange") == 1
+
+
+def test_quality_report_reduces_lines_before_the_shuffle(spark, tables_dir):
+    plan = _plan(catalog.sighting_quality_report(spark, tables_dir))
+    assert not any("Exchange" in line and "line_no" in line for line in plan.splitlines())
