@@ -87,7 +87,8 @@ def clean_trips(sightings: DataFrame) -> DataFrame:
     placed = sightings.filter("lat is not null and lon is not null")
     spots = parking_spots(placed).select("lat", "lon", F.struct("spot_lat", "spot_lon").alias("spot"))
     seen = placed.select("id", "plate", "lat", "lon", "energyLevel", *SIGHTING_ORDER).withColumn(SEGMENT_COL, time_segment("observed_at", 1))
-    moved = (previous_row(seen, ["id"], SIGHTING_ORDER, ["lat", "lon", "energyLevel", "observed_at"])
+    # With all columns in the values, both branches of the look-back read the same columns and share one shuffle.
+    moved = (previous_row(seen, ["id"], SIGHTING_ORDER, ["plate", "lat", "lon", "energyLevel", *SIGHTING_ORDER])
              .filter((F.col("_prev.lat") != F.col("lat")) | (F.col("_prev.lon") != F.col("lon")))
              .select("id", "plate", F.col("_prev.lat").alias("lat1"), F.col("_prev.lon").alias("lon1"), "lat", "lon",
                      F.col("_prev.observed_at").alias("left_at"), F.col("observed_at").alias("arrived_at"),

@@ -3,6 +3,7 @@
 import pytest
 
 from curbtrace.operators.sightings import sightings
+from curbtrace.operators.spots import clean_trips
 from curbtrace.operators.walk import starts, walk
 from curbtrace.plans import catalog
 from curbtrace.sources.tables import read_table
@@ -77,3 +78,9 @@ def test_availability_shuffles_rows_once_by_file(spark, tables_dir):
 def test_quality_report_reduces_lines_before_the_shuffle(spark, tables_dir):
     plan = _plan(catalog.sighting_quality_report(spark, tables_dir))
     assert not any("Exchange" in line and "line_no" in line for line in plan.splitlines())
+
+
+def test_clean_trips_look_back_over_one_shuffle(spark, tables_dir):
+    seen = sightings(read_table(spark, tables_dir, "car_sightings"))
+    exchanges = _repartition_exchanges(clean_trips(seen)._jdf.queryExecution().sparkPlan())
+    assert len(exchanges) == 2 and exchanges[0].sameResult(exchanges[1])
