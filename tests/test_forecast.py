@@ -32,6 +32,7 @@ def test_forecast(spark, tables_dir):
     later = seen.filter(F.col("observed_at") >= begin).orderBy(F.desc("observed_at"), "source_file", "line_no").limit(1)
     blind = demand_forecast(seen.filter(F.col("observed_at") < begin).unionByName(later)).collect()
     assert {(r.area_code, r.hour): round(r.predicted, 9) for r in blind} == {key: round(r.predicted, 9) for key, r in found.items()}
+    seen.unpersist()  # Other tests read plans over the same table.
 
 
 def test_no_sightings(spark, tables_dir):
